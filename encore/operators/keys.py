@@ -10,6 +10,8 @@ so its size is bounded by the time span, not by the data volume.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.operators.sequence import null_safe_left_join
+
 
 def with_dense_ids(df: DataFrame, id_col: str, order_cols: list, bucket,
                    start: int = 0) -> DataFrame:
@@ -31,6 +33,6 @@ def with_dense_ids(df: DataFrame, id_col: str, order_cols: list, bucket,
         Window.unboundedPreceding, -1)
     offsets = sizes.select(
         bucket_col, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    joined = numbered.join(offsets, on=bucket_col, how="inner")
+    joined = null_safe_left_join(numbered, offsets, [bucket_col])
     ids = (F.lit(start).cast("long") + F.col("__offset") + F.col("__rn") - 1).alias(id_col)
     return joined.select(ids, *[F.col(c) for c in df.columns])
