@@ -42,6 +42,11 @@ class TableStore:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
+    def _rename(self, src: str, dst: str) -> None:
+        p, fs = self._path(src)
+        if not fs.rename(p, self._path(dst)[0]):
+            raise OSError(f"could not move {src} to {dst}")
+
     def _touch(self, path: str, text: str = "") -> None:
         p, fs = self._path(path)
         out = fs.create(p, True)
@@ -67,13 +72,13 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def _new_version(self, name: str) -> str:
-        stamp = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        stamp = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         return f"{self.table_dir(name)}/{stamp}"
 
     def current(self, name: str) -> str | None:
         """Folder of the newest committed version, or None if absent or dropped."""
         base = self.table_dir(name)
-        for version in reversed(self._children(base)):
+        for version in reversed([v for v in self._children(base) if v.startswith("v")]):
             path = f"{base}/{version}"
             if self._exists(f"{path}/{_DROPPED}"):
                 return None
@@ -91,14 +96,15 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     # -- writes ------------------------------------------------------------
-    def overwrite(self, name: str, df: DataFrame, sort_by: list | None = None,
-                  partition_by: list | None = None) -> str:
-        """Write ``df`` as a new version of ``name``; visible once committed.
+    def stage(self, name: str, df: DataFrame, sort_by: list | None = None,
+              partition_by: list | None = None) -> str:
+        """Write ``df`` to a pending folder of ``name`` that readers ignore
+        until it is published.
 
         ``sort_by`` range-partitions on the given columns and sorts within each
         file, so Parquet min/max statistics let readers skip row groups.
         """
-        path = self._new_version(name)
+        path = f"{self.table_dir(name)}/_pending-{uuid.uuid4().hex[:12]}"
         out = df
         if sort_by:
             out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
@@ -108,6 +114,22 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def is_complete(self, path: str | None) -> bool:
+        return bool(path) and self._exists(f"{path}/{_SUCCESS}")
+
+    def publish(self, name: str, pending: str) -> str:
+        """Make a completely written pending folder the current version."""
+        if not self.is_complete(pending):
+            raise ValueError(f"{pending} is not a completely written table")
+        target = self._new_version(name)
+        self._rename(pending, target)
+        return target
+
+    def overwrite(self, name: str, df: DataFrame, sort_by: list | None = None,
+                  partition_by: list | None = None) -> str:
+        """Write ``df`` as a new version of ``name``; visible once committed."""
+        return self.publish(name, self.stage(name, df, sort_by=sort_by, partition_by=partition_by))
+
     def append(self, name: str, df: DataFrame, sort_by: list | None = None) -> str:
         """Add the rows of ``df`` to the current version of ``name``."""
         path = self.current(name)
@@ -144,12 +166,18 @@ class TableStore:
         self._touch(f"{path}/{_DROPPED}")
 
     # -- run bookkeeping -----------------------------------------------------
-    def mark_done(self, run_id: str, name: str, version_path: str) -> None:
-        """Record that ``name`` was completed by run ``run_id`` at a version."""
-        self._touch(f"{self.root}/_runs/{run_id}/{name}.done", version_path)
+    def mark_done(self, run_id: str, name: str, path: str) -> None:
+        """Record that run ``run_id`` finished writing ``name`` at ``path``."""
+        self._touch(f"{self.root}/_runs/{run_id}/{name}.done", path)
 
-    def done_version(self, run_id: str, name: str) -> str | None:
+    def done_path(self, run_id: str, name: str) -> str | None:
         marker = f"{self.root}/_runs/{run_id}/{name}.done"
         if not self._exists(marker):
             return None
         return self._read_text(marker).strip() or None
+
+    def mark_published(self, run_id: str) -> None:
+        self._touch(f"{self.root}/_runs/{run_id}/_PUBLISHED")
+
+    def is_published(self, run_id: str) -> bool:
+        return self._exists(f"{self.root}/_runs/{run_id}/_PUBLISHED")
