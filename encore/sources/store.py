@@ -147,10 +147,14 @@ class TableStore:
         overwrite); other partitions of the current version stay untouched."""
         path = self.current(name)
         if path is None:
-            return self.overwrite(name, df, sort_by=sort_by, partition_by=partition_by)
+            return self.overwrite(name, df, sort_by=[*partition_by, *(sort_by or [])] if sort_by else None,
+                                  partition_by=partition_by)
         out = df
         if sort_by:
-            out = out.repartition(*partition_by).sortWithinPartitions(*partition_by, *sort_by)
+            # Range-partitioning on (partition columns, sort columns) spreads one
+            # large partition value over many tasks instead of one.
+            out = (out.repartitionByRange(*partition_by, *sort_by)
+                   .sortWithinPartitions(*partition_by, *sort_by))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by).parquet(path))
         return path
