@@ -38,34 +38,40 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 500) -> DataFrame:
+             max_rounds: int = 1000) -> DataFrame:
     """(node, rank) of weighted PageRank over ``edges`` (src, dst, weight).
 
     Nodes are all edge ends.  Rank mass of nodes without out-weight is spread
     evenly over all nodes.  Iterates the linear map until the L1 change is
-    below ``tol``; ranks sum to 1.
+    below ``tol``; ranks sum to 1.  Each round is one join of the edges with
+    the ranks and one aggregate that yields both the change and the next
+    round's dangling mass; the new ranks are checkpointed, since each round
+    reads the previous one twice and its plan would otherwise double.
     """
-    nodes = (edges.select(F.col("src").alias("node"))
-             .unionByName(edges.select(F.col("dst").alias("node"))).distinct().checkpoint())
-    n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
     links = (edges.join(out_w, "src")
              .select("src", "dst", (F.col("weight") / F.col("w_out")).alias("share")).checkpoint())
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ends = (edges.select(F.col("src").alias("node"))
+            .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
+    nodes = (ends.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")),
+                       "node", "left")
+             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint())
+    n = nodes.count()
+    state = nodes.withColumn("rank", F.lit(1.0 / n))
+    dangling = state.where(~F.col("has_out")).count() / n
     for _ in range(max_rounds):
-        flags = ranks.join(has_out, "node", "left")
-        dangling = flags.where(F.col("has_out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
-        contrib = (links.join(ranks.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node"))
-                   .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
+        inflow = (links.join(state.select(F.col("node").alias("src"), "rank"), "src")
+                  .groupBy(F.col("dst").alias("node"))
+                  .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (nodes.join(contrib, "node", "left")
-               .select("node", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
-               .checkpoint())
-        delta = (new.join(ranks.withColumnRenamed("rank", "old"), "node")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        ranks = new
-        if delta < tol:
+        new = (state.join(inflow, "node", "left")
+               .select("node", "has_out", F.col("rank").alias("old"),
+                       (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
+        new = new.checkpoint()
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                        F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
+        state = new.drop("old")
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] < tol:
             break
-    return ranks
+    return state.select("node", "rank")

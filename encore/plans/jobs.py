@@ -87,6 +87,17 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(tables.log_lines(spark, data_dir), tables.log_json_paths(spark, data_dir))
 
 
+def song_outcomes(files: DataFrame) -> DataFrame:
+    """Per raw song file: 'loaded', or the reason it was rejected."""
+    parsed = json_load.parse_song_files(files)
+    return parsed.select("file_key", F.coalesce("reason", F.lit("loaded")).alias("outcome"))
+
+
+def song_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each raw song file was loaded, and if not, why."""
+    return song_outcomes(tables.song_files(spark, data_dir))
+
+
 # -- star run -----------------------------------------------------------------------
 def _reject_rows(table: str, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(table).alias("table_name"),

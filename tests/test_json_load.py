@@ -102,3 +102,13 @@ def test_raw_song_files_round_trip(spark, data_root, scratch_dir):
     _write_files(scratch_dir, list(files.itertuples(index=False, name=None)))
     got = J.read_song_files(spark, os.path.join(scratch_dir, "song_data")).toPandas()
     assert_same_rows(got, files)
+
+
+def test_song_file_reconciliation(spark, data_root):
+    from encore.plans import jobs
+    data_dir = os.path.join(data_root, "odd")
+    got = jobs.song_file_reconciliation(spark, data_dir).toPandas()
+    files = tables.song_files(spark, data_dir).toPandas()
+    want = pd.DataFrame([(k, R.load_song_body(b)[1] or "loaded") for k, b in
+                         files.itertuples(index=False)], columns=["file_key", "outcome"])
+    assert_same_rows(got, want)
