@@ -10,7 +10,6 @@ so its size is bounded by the time span, not by the data volume.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.sequence import null_safe_left_join
 
 
 def with_dense_ids(df: DataFrame, id_col: str, order_cols: list, bucket,
@@ -18,8 +17,8 @@ def with_dense_ids(df: DataFrame, id_col: str, order_cols: list, bucket,
     """Add ``id_col`` numbering the rows ``start, start+1, ...`` in the order of
     ``order_cols`` (ascending, nulls first).
 
-    ``bucket`` must be a column expression monotone in the first order column
-    (e.g. its truncation to the minute).  Tied rows are identical in all order
+    ``bucket`` must be a non-null column expression monotone in the first
+    order column (e.g. its truncation to the minute).  Tied rows are identical in all order
     columns, so the result is the same under any partitioning.  The input is
     read twice; materialize it first when it is expensive.
     """
@@ -28,11 +27,13 @@ def with_dense_ids(df: DataFrame, id_col: str, order_cols: list, bucket,
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     numbered = keyed.withColumn(
         "__rn", F.row_number().over(Window.partitionBy(bucket_col).orderBy(*order)))
-    sizes = keyed.groupBy(bucket_col).agg(F.count(F.lit(1)).alias("__n"))
+    # Sizes come from the numbered rows, already partitioned by bucket, so the
+    # input is shuffled once and read once.
+    sizes = numbered.groupBy(bucket_col).agg(F.max("__rn").alias("__n"))
     before = Window.orderBy(F.col(bucket_col).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = sizes.select(
         bucket_col, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    joined = null_safe_left_join(numbered, offsets, [bucket_col])
+    joined = numbered.join(offsets, bucket_col, "inner")
     ids = (F.lit(start).cast("long") + F.col("__offset") + F.col("__rn") - 1).alias(id_col)
     return joined.select(ids, *[F.col(c) for c in df.columns])

@@ -196,7 +196,7 @@ def top_artists_by_listeners(spark: SparkSession, data_dir: str, k: int = 50) ->
                       "artist", "n_listeners", "n_plays")
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- expected results as DuckDB SQL -------------------------------------------
 DAILY_ACTIVE_USERS_SQL = f"""
 SELECT {Q.TS_DATE} AS day, count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS n_users,
        count(*) FILTER (WHERE page = 'NextSong') AS n_plays, count(*) AS n_events

@@ -343,7 +343,7 @@ def fact_partition_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_fact_by_month(TableStore(spark, fresh_location(spark, "by_month")), fact)
 
 
-# -- reference SQL (DuckDB) -----------------------------------------------------------
+# -- expected results as DuckDB SQL -------------------------------------------
 _STAR = Q.with_clause(Q.STAGING_SONGS, Q.SONGS, Q.ARTISTS, Q.USERS, Q.TIME, Q.MATCHES)
 
 RUN_STAR_ETL_SQL = _STAR + """

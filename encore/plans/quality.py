@@ -247,7 +247,7 @@ def play_length_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return length_mismatches(*_star_inputs(spark, data_dir))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- expected results as DuckDB SQL -------------------------------------------
 _LONG = " OR ".join(f"coalesce(strlen({c}) > 256, false)" for c in
                     ["file_key", "artist_id", "artist_location", "artist_name", "song_id", "title"])
 

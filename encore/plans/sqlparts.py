@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference SQL of the queries.
+"""DuckDB SQL fragments shared by the expected-result SQL of the queries.
 
-The reference SQL states each query's result independently of the Spark code;
+The SQL states each query's result independently of the Spark code;
 tests compare the two over the same Parquet tables.
 """
 

@@ -114,8 +114,11 @@ def match_plays(staging_events: DataFrame, songs: DataFrame, artists: DataFrame,
 
 def number_songplays(matched: DataFrame, start: int = 0) -> DataFrame:
     """Give matched plays dense ids ``start ..`` in a repeatable order."""
-    return with_dense_ids(matched.select(*FACT_ORDER), "songplay_id", FACT_ORDER,
-                          F.date_trunc("minute", F.col("start_time")), start=start)
+    # Rows without a start_time (kept only by constraint reports) share a
+    # bucket that sorts before every minute, as NULL sorts first.
+    minute = F.coalesce(F.date_trunc("minute", F.col("start_time")),
+                        F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'"))
+    return with_dense_ids(matched.select(*FACT_ORDER), "songplay_id", FACT_ORDER, minute, start=start)
 
 
 def songplays_fact(matched: DataFrame, start: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -215,7 +218,7 @@ def mobile_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("user_agent").distinct())
 
 
-# -- reference SQL (DuckDB, over the input tables as views) -------------------
+# -- expected results as DuckDB SQL over the input tables ----------------------
 USERS_DIMENSION_SQL = Q.with_clause(Q.USERS) + " SELECT * FROM users"
 
 SONGS_DIMENSION_SQL = Q.with_clause(Q.STAGING_SONGS, Q.SONGS) + " SELECT * FROM songs"

@@ -155,7 +155,7 @@ def merge_latest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_view(store.read("users_state"))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- expected results as DuckDB SQL -------------------------------------------
 USER_LATEST_LEVEL_SQL = f"""
 WITH r AS (
   SELECT {Q.USER_ID} AS user_id, firstName, lastName, gender, level, ts FROM listen_log),

@@ -240,7 +240,7 @@ def stream_late_event_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     return quarantine_late(spark, _paths(data_dir, "listen_log"), fresh_location(spark, "late"))
 
 
-# -- reference SQL (DuckDB) of the final states ---------------------------------------
+# -- expected final states as DuckDB SQL ---------------------------------------------
 STREAM_PLAYS_PER_MINUTE_SQL = """
 SELECT time_bucket(INTERVAL 1 MINUTE, make_timestamp(ts * 1000)) AS window_start,
        time_bucket(INTERVAL 1 MINUTE, make_timestamp(ts * 1000)) + INTERVAL 1 MINUTE AS window_end,

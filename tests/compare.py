@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB on the same tables."""
+"""Compare a Spark result with the expected result that DuckDB SQL gives on the same tables."""
 
 import datetime
 import glob

@@ -1,4 +1,4 @@
-"""Brute-force reference of the JSON loaders, one input at a time in Python."""
+"""Brute-force version of the JSON loaders, one input at a time in plain Python."""
 
 import json
 import re

@@ -41,3 +41,21 @@ def test_dense_ids_any_partitioning(spark):
     got = with_dense_ids(df, "id", ["a", "b"], F.col("a")).toPandas().sort_values("id")
     assert list(got["id"]) == list(range(500))
     assert list(zip(got["a"], got["b"])) == sorted(zip(got["a"], got["b"]))
+
+
+def test_exact_percentiles_with_spikes(spark):
+    import math
+
+    import numpy as np
+
+    from encore.operators.quantiles import exact_percentiles
+    rng = np.random.default_rng(5)
+    rows = [("a", 0.0)] * 300 + [("a", float(x)) for x in rng.exponential(50, 700).round(3)] + \
+           [("b", float(x)) for x in rng.integers(0, 5, 37)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r["g"]: r for r in exact_percentiles(df, "g", "v", [0.5, 0.9, 0.99], 1.0).collect()}
+    for g in ["a", "b"]:
+        values = np.sort([v for k, v in rows if k == g])
+        for q in [0.5, 0.9, 0.99]:
+            want = values[math.ceil(q * len(values)) - 1]
+            assert got[g][f"v_p{round(q * 100)}"] == want

@@ -5,7 +5,7 @@ import pytest
 
 from encore.sources import json_load as J
 from encore.sources import tables
-from tests import json_reference as R
+from tests import json_brute_force as R
 from tests.compare import assert_same_rows
 
 

@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_quality_query_matches_reference_sql(spark, sf001, query, sql):
+def test_quality_query_matches_expected_sql(spark, sf001, query, sql):
     assert_matches_sql(query(spark, sf001), sf001, sql)
 
 

@@ -132,7 +132,7 @@ def test_sliding_windows(spark, sf001):
     assert_same_rows(got, want[["window_start", "window_end", "n_users", "n_events"]])
 
 
-def test_sliding_windows_match_reference_sql(spark, sf001):
+def test_sliding_windows_match_expected_sql(spark, sf001):
     assert_matches_sql(SJ.stream_active_users_sliding(spark, sf001), sf001,
                        SJ.STREAM_ACTIVE_USERS_SLIDING_SQL)
 
