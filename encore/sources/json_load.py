@@ -32,17 +32,21 @@ _KEY_PATH = re.compile(r"^\$(?:\['([^'\]]+)'\]|\.([A-Za-z_][A-Za-z0-9_]*))$")
 
 
 # -- structure ------------------------------------------------------------------
-def _structure_reason(text: Column, parsed: Column) -> Column:
-    """Reason a text is not exactly one JSON object, or null if it is one."""
+def _structure_reason(text: Column) -> Column:
+    """Reason a text is not exactly one JSON object, or null if it is one.
+
+    ``[`` + text + ``]`` is a valid array exactly when the text is a
+    comma-separated sequence of JSON values; its length tells one value from
+    several.  Values written back to back (``{..}{..}``) are recognized by
+    putting a comma between them.
+    """
     wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     separated = F.json_array_length(F.concat(
         F.lit("["), F.regexp_replace(text, r"\}\s*\{", "},{"), F.lit("]")))
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return (F.when(text.isNull() | F.trim(text).rlike(r"^\s*$"), F.lit("blank"))
-            .when(parsed.isNull(), F.lit("invalid_json"))
+    return (F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit("blank"))
             .when(wrapped > 1, F.lit("several_values"))
             .when(wrapped.isNull() & (F.coalesce(separated, F.lit(0)) > 1), F.lit("several_values"))
-            .when(wrapped.isNull() | ~is_object, F.lit("invalid_json")))
+            .when(wrapped.isNull() | ~F.ltrim(text).startswith("{"), F.lit("invalid_json")))
 
 
 def _field_columns(parsed: Column, key: str, i: int) -> list:
@@ -118,26 +122,51 @@ def event_mapping(paths: DataFrame, expected_columns: int = 18) -> list:
     return mapping
 
 
+def _text_convert(text: Column, type_name: str) -> tuple[Column, Column]:
+    """(typed value, bad flag) of a field read as JSON text: the string's
+    content for a JSON string, the literal for any other value.  Blank text
+    is null for numeric columns."""
+    if type_name == "string":
+        return text, F.lit(False)
+    blank = text.rlike(r"^\s*$")
+    if type_name in ("int", "bigint"):
+        typed = F.when(~blank, parse_int(text, type_name))
+    else:
+        raw = F.when(~blank & text.rlike(_NUMBER_TEXT), F.trim(text).try_cast("double"))
+        typed = F.when(~F.isnan(raw) & (F.abs(raw) != float("inf")), raw)
+    return typed, text.isNotNull() & ~blank & typed.isNull()
+
+
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-bound parsing over all cores when the input arrives in fewer
+    splits than the cluster has cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parse_event_lines(lines: DataFrame, mapping: list) -> DataFrame:
     """(file_key, line_no, typed columns..., reason, line); reason is null
-    for accepted lines.  Each line is parsed once."""
-    staged = lines.select("file_key", "line_no", "line",
-                          F.try_parse_json(F.col("line")).alias("__v"))
-    fields = staged.select("file_key", "line_no", "line", "__v", *[
-        c for i, (key, _, _) in enumerate(mapping) for c in _field_columns(F.col("__v"), key, i)])
+    for accepted lines.
+
+    Each line is read once by Spark's JSON parser into one text field per
+    mapped key (keys match case-sensitively; absent keys and JSON null give
+    null), then converted with strict patterns.
+    """
+    keys = T.StructType([T.StructField(key, T.StringType(), True) for key, _, _ in mapping])
+    fields = _spread(lines).select("file_key", "line_no", "line",
+                                   F.from_json("line", keys).alias("__j"))
     cols, bad, long_ = [], [], []
-    for i, (_, column, type_name) in enumerate(mapping):
-        typed, is_bad = _convert(i, type_name, lenient=True)
+    for i, (key, column, type_name) in enumerate(mapping):
+        typed, is_bad = _text_convert(F.col("__j")[key], type_name)
         cols.append(typed.cast(_TYPES[type_name]).alias(column))
-        bad.append(is_bad.alias(f"b{i}"))
+        bad.append(is_bad)
         if type_name == "string":
             long_.append(F.coalesce(exceeds_bytes(typed), F.lit(False)))
     checked = fields.select("file_key", "line_no", "line",
-                            _structure_reason(F.col("line"), F.col("__v")).alias("__shape"),
-                            *cols, *bad,
+                            _structure_reason(F.col("line")).alias("__shape"), *cols,
+                            F.array_contains(F.array(*bad), True).alias("__bad"),
                             F.array_contains(F.array(*long_), True).alias("__long"))
-    any_bad = F.array_contains(F.array(*[F.col(f"b{i}") for i in range(len(mapping))]), True)
-    reason = F.coalesce("__shape", _first_reason([(any_bad, "bad_value"),
+    reason = F.coalesce("__shape", _first_reason([(F.col("__bad"), "bad_value"),
                                                   (F.col("__long"), "too_long")]))
     return checked.select("file_key", "line_no", *[c for _, c, _ in mapping],
                           reason.alias("reason"), "line")
@@ -165,7 +194,7 @@ def load_events(lines: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFram
 def parse_song_files(files: DataFrame) -> DataFrame:
     """(file_key, typed staging_songs columns..., reason, body).  Keys match
     columns by name; numbers must be JSON numbers and strings JSON strings."""
-    staged = files.select("file_key", "body", F.try_parse_json(F.col("body")).alias("__v"))
+    staged = _spread(files).select("file_key", "body", F.try_parse_json(F.col("body")).alias("__v"))
     fields = staged.select("file_key", "body", "__v", *[
         c for i, f in enumerate(STAGING_SONGS.fields) for c in _field_columns(F.col("__v"), f.name, i)])
     cols, bad = [], []
@@ -176,11 +205,12 @@ def parse_song_files(files: DataFrame) -> DataFrame:
             typed = truncate_utf8(typed, STRING_LIMIT_BYTES)
         cols.append(typed.cast(field.dataType).alias(field.name))
         bad.append(is_bad.alias(f"b{i}"))
-    checked = fields.select("file_key", "body",
-                            _structure_reason(F.col("body"), F.col("__v")).alias("__shape"),
+    checked = fields.select("file_key", "body", "__v",
+                            _structure_reason(F.col("body")).alias("__shape"),
                             *cols, *bad)
     any_bad = F.array_contains(F.array(*[F.col(f"b{i}") for i in range(len(cols))]), True)
-    reason = F.coalesce("__shape", F.when(any_bad, F.lit("bad_value")))
+    reason = F.coalesce("__shape", F.when(F.col("__v").isNull(), F.lit("invalid_json")),
+                        F.when(any_bad, F.lit("bad_value")))
     return checked.select("file_key", *[f.name for f in STAGING_SONGS.fields],
                           reason.alias("reason"), "body")
 

@@ -22,7 +22,7 @@ def _no_duplicates(pairs):
 
 
 def _decode_all(text):
-    dec = json.JSONDecoder(object_pairs_hook=_no_duplicates, parse_float=Decimal)
+    dec = json.JSONDecoder(parse_float=Decimal)
     values, pos = [], 0
     while True:
         while pos < len(text) and text[pos] in _WS:
@@ -36,10 +36,11 @@ def _decode_all(text):
         values.append(value)
 
 
-def shape_reason(text):
+def shape_reason(text, strict_keys=False):
     if text is None or text.strip(_WS) == "":
         return "blank", None
-    dec = json.JSONDecoder(object_pairs_hook=_no_duplicates, parse_float=Decimal)
+    hook = _no_duplicates if strict_keys else None
+    dec = json.JSONDecoder(object_pairs_hook=hook, parse_float=Decimal)
     try:
         first, _ = dec.raw_decode(text, len(text) - len(text.lstrip(_WS)))
     except ValueError:
@@ -60,8 +61,10 @@ def _integral(v, type_name, lenient):
         return None
     if isinstance(v, bool):
         raise _Bad
-    if isinstance(v, int) or (isinstance(v, Decimal) and "E" not in str(v).upper()
-                               and v == v.to_integral_value()):
+    if isinstance(v, int):
+        n = int(v)
+    elif isinstance(v, Decimal) and not lenient and "E" not in str(v).upper() \
+            and v == v.to_integral_value():
         n = int(v)
     elif isinstance(v, str) and lenient:
         if v.strip(" \t\n\x0b\x0c\r") == "":
@@ -103,10 +106,12 @@ def _string(v, lenient):
         return None
     if isinstance(v, str):
         return v
-    if not lenient or isinstance(v, (dict, list)):
+    if not lenient:
         raise _Bad
     if isinstance(v, bool):
         return "true" if v else "false"
+    if isinstance(v, (dict, list)):
+        return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
     return str(v)
 
 
@@ -146,7 +151,7 @@ SONG_FIELDS = [("artist_id", "string"), ("artist_latitude", "double"), ("artist_
 
 
 def load_song_body(body):
-    reason, obj = shape_reason(body)
+    reason, obj = shape_reason(body, strict_keys=True)
     if reason:
         return None, reason
     try:
