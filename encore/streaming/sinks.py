@@ -12,7 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.session import local_path
 from encore.sources.store import TableStore
 
 ORDER = "__arrival"
@@ -24,7 +23,7 @@ def stream_table(spark: SparkSession, path: str, files_per_trigger: int = 1) ->
     (file time, file path, row index) giving the table's row order."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(local_path(path)):
+    if _is_file(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:
@@ -34,6 +33,13 @@ def stream_table(spark: SparkSession, path: str, files_per_trigger: int = 1) ->
                                              meta.file_path.alias("f"), meta.row_index.alias("r")))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 class BatchTable:
     """A table written one micro-batch partition at a time."""
 

@@ -26,3 +26,17 @@ def test_query_matches_expected_sql(spark, sf001, query, sql):
 def test_query_on_odd_rows(spark, data_root, query, sql):
     odd = f"{data_root}/odd"
     assert_matches_sql(query(spark, odd), odd, sql)
+
+
+def test_user_state_upsert_is_idempotent(spark, sf001, scratch_dir):
+    from encore.sources import tables
+    from encore.sources.store import TableStore
+    store = TableStore(spark, scratch_dir + "/state")
+    prior = U.prior_user_state(tables.prior_songplays(spark, sf001))
+    log_state = U.log_user_state(tables.listen_log(spark, sf001))
+    assert U.upsert_user_state(store, "users_state", prior) > 0
+    assert U.upsert_user_state(store, "users_state", log_state) > 0
+    rows = store.read("users_state").count()
+    assert U.upsert_user_state(store, "users_state", log_state) == 0
+    assert U.upsert_user_state(store, "users_state", prior) == 0
+    assert store.read("users_state").count() == rows
