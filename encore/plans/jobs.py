@@ -99,6 +99,12 @@ def song_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- star run -----------------------------------------------------------------------
+def _require(name: str, df: DataFrame, cols: list) -> None:
+    bad = {c: n for c, n in null_counts(df, cols).items() if n}
+    if bad:
+        raise ConstraintViolation(f"{name}: NULL in NOT NULL column(s) {bad}")
+
+
 def _reject_rows(table: str, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(table).alias("table_name"),
                        F.to_json(F.struct(*rows.columns)).alias("record"))
@@ -130,29 +136,29 @@ def build_star(spark: SparkSession, store: TableStore, events: DataFrame, songs_
         return path if store.is_complete(path) else None
 
     def write(name, df):
+        """Stage (or append) a table.  Rows breaking NOT NULL fail the run
+        before anything is published, or with ``set_aside`` are set aside."""
+        cols = NOT_NULL.get(name, [])
+        if cols and set_aside:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            df, bad = split_not_null(df, cols)
+            rejected.append(_reject_rows(name, bad))
         if mode == "append":
+            if cols and not set_aside:
+                _require(name, df, cols)
             store.append(name, df, sort_by=SORT_KEYS.get(name))
             staged[name] = store.current(name)
         else:
             path = store.stage(name, df, sort_by=SORT_KEYS.get(name))
+            if cols and not set_aside:
+                # Checked on the written, still unpublished files: two columns
+                # read back instead of building the table a second time.
+                _require(name, spark.read.parquet(path), cols)
             store.mark_done(run_id, name, path)
             staged[name] = path
         if stop_after == name:
             raise RunStopped(f"stopped after {name}")
 
-    def checked(name, df):
-        cols = NOT_NULL.get(name, [])
-        if not cols:
-            return df
-        if set_aside:
-            ok, bad = split_not_null(df, cols)
-            rejected.append(_reject_rows(name, bad))
-            return ok
-        bad = {c: n for c, n in null_counts(df, cols).items() if n}
-        if bad:
-            raise ConstraintViolation(f"{name}: NULL in NOT NULL column(s) {bad}")
-        return df
-
     dims = {
         "users": lambda: star.users_dimension(events),
         "songs": lambda: star.songs_dimension(songs_staging),
@@ -164,7 +170,7 @@ def build_star(spark: SparkSession, store: TableStore, events: DataFrame, songs_
         if done:
             staged[name] = done
             continue
-        write(name, checked(name, dims[name]()))
+        write(name, dims[name]())
 
     if finished("songplays"):
         staged["songplays"] = finished("songplays")
@@ -177,7 +183,6 @@ def build_star(spark: SparkSession, store: TableStore, events: DataFrame, songs_
         if mode == "append" and store.exists("songplays"):
             start = (store.read("songplays").agg(F.max("songplay_id")).first()[0] or -1) + 1
         fact = star.number_songplays(ok, start)
-        fact = checked("songplays", fact)
         if mode == "append":
             store.append("songplays_rejects", null_ts)
         else:
