@@ -142,31 +142,41 @@ def first_arrivals(spark: SparkSession, stream: DataFrame, keys: list, columns:
                    out: str, name: str) -> DataFrame:
     """Emit, once, the first row in arrival order of each key.
 
-    The streaming aggregation keeps, per key, the first row and the latest
-    arrival seen.  A key is new in a batch exactly when its first row arrived
-    after everything earlier batches saw (their high-water mark), so each
-    key is written once, in the batch where it first appears.
+    The streaming aggregation keeps only each key's first and latest arrival
+    positions (file, row index), not the rows themselves.  A key is new in a
+    batch exactly when its first arrival comes after everything earlier
+    batches saw (their high-water mark); its first row is then read back
+    from that batch's own files by position.  So each key is written once, in
+    the batch where it first appears, and the state stays small per key.
     """
     store = TableStore(spark, out)
     emitted, marks = BatchTable(store, name), BatchTable(store, f"{name}_marks")
-    agg = stream.groupBy(*keys).agg(
-        F.min_by(F.struct(*columns, ORDER), ORDER).alias("first"), F.max(ORDER).alias("last"))
+    agg = stream.groupBy(*keys).agg(F.min(ORDER).alias("first"), F.max(ORDER).alias("last"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = marks.before(batch_id)
         mark = earlier.agg(F.max("mark")).first()[0] if earlier is not None else None
         # Materialized once (the batch of a stateful aggregation cannot be cached).
         batch = batch.checkpoint()
-        if mark is None:
-            new = batch
-        else:
+        new = batch
+        if mark is not None:
             bound = F.struct(F.lit(mark["t"]).alias("t"), F.lit(mark["f"]).alias("f"),
                              F.lit(mark["r"]).alias("r"))
-            new = batch.where(F.col(f"first.{ORDER}") > bound)
-        emitted.write(new.select(*[F.col("first")[c].alias(c) for c in columns]), batch_id)
+            new = batch.where(F.col("first") > bound)
+        firsts = new.select(F.col("first.f").alias("__f"), F.col("first.r").alias("__r"))
+        # The files of one micro-batch: a bounded list (files per trigger).
+        files = [r["__f"] for r in firsts.select("__f").distinct().collect()]
+        if files:
+            source = spark.read.parquet(*files).select(
+                *columns, F.col("_metadata.file_path").alias("__f"),
+                F.col("_metadata.row_index").alias("__r"))
+            rows = source.join(firsts, ["__f", "__r"]).select(*columns)
+            emitted.write(rows, batch_id)
         marks.write(batch.agg(F.max("last").alias("mark")), batch_id)
 
     run_until_caught_up(agg, handle, f"{out}/_checkpoint_{name}")
+    if not emitted.exists():
+        return spark.createDataFrame([], stream.select(*columns).schema)
     return emitted.read().drop("batch_id")
 
 
