@@ -1,9 +1,10 @@
 """Loaders of raw JSON events and song files into the typed staging tables.
 
-Every line or file is parsed once, JVM-side, into Spark's VARIANT type.
-Values are looked up by key (case-sensitive), their JSON kind is checked
-against the target column type, and each input either becomes one typed row
-or is set aside with a reason.  Reasons, in priority order:
+Everything runs JVM-side.  Event lines are read once by Spark's JSON parser
+into one text field per mapped key; song files are parsed into Spark's
+VARIANT type, which keeps each value's JSON kind so that a string where a
+number belongs can be rejected.  Keys match case-sensitively, and each input
+either becomes one typed row or is set aside with a reason.  Reasons, in priority order:
 
 ``blank``           empty or white-space-only input
 ``invalid_json``    not JSON, or a single value that is not an object

@@ -24,6 +24,12 @@ def test_job_matches_expected_sql(spark, sf001, query, sql):
     assert_matches_sql(query(spark, sf001), sf001, sql)
 
 
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_on_odd_rows(spark, data_root, query, sql):
+    odd = os.path.join(data_root, "odd")
+    assert_matches_sql(query(spark, odd), odd, sql)
+
+
 def _star_rows(spark, out):
     store = TableStore(spark, out)
     return {t: store.read(t).toPandas() for t in jobs.STAR_ORDER}

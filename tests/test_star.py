@@ -19,3 +19,9 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_star_query_matches_expected_sql(spark, sf001, query, sql):
     assert_matches_sql(query(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_star_query_on_odd_rows(spark, data_root, query, sql):
+    odd = f"{data_root}/odd"
+    assert_matches_sql(query(spark, odd), odd, sql)
