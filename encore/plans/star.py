@@ -85,26 +85,41 @@ def time_dimension(staging_events: DataFrame) -> DataFrame:
 
 
 # -- fact ---------------------------------------------------------------------
+def pair_matches(pairs: DataFrame, songs: DataFrame, artists: DataFrame,
+                 strict: bool = False) -> DataFrame:
+    """Songs rows matching each (song, artist) pair by title and artists rows
+    matching it by name: one row per (pair, song row, artist row)."""
+    s = songs.where(F.col("song_id").isNotNull()).select(
+        F.col("title").alias("__title"), "song_id",
+        F.col("artist_id").alias("__song_artist"), "duration")
+    a = artists.where(F.col("artist_id").isNotNull()).select(
+        F.col("name").alias("__name"), "artist_id")
+    joined = (pairs.join(s, pairs["__song"] == s["__title"], "inner")
+                   .join(a, pairs["__artist"] == a["__name"], "inner"))
+    if strict:
+        joined = joined.where(F.col("__song_artist") == F.col("artist_id"))
+    return joined.select("__song", "__artist", "song_id", "artist_id", "duration")
+
+
 def match_plays(staging_events: DataFrame, songs: DataFrame, artists: DataFrame,
                 strict: bool = False, keep_lengths: bool = False) -> DataFrame:
     """Song plays by known users joined to songs on title and artists on name.
 
+    The distinct (song, artist) pairs of the plays are matched first (a small
+    table: repeats collapse map-side), and the plays are then joined once to
+    those matches, so the play rows are shuffled at most once, by their pair.
     Rows with a null ts are kept (with a null start_time) so the caller can
     set them aside.  With ``strict`` the song must also belong to the artist.
     """
     plays = (staging_events
-             .where((F.col("page") == "NextSong") & F.col("user_id").isNotNull())
+             .where((F.col("page") == "NextSong") & F.col("user_id").isNotNull()
+                    & F.col("song").isNotNull() & F.col("artist").isNotNull())
              .select("ts", "user_id", "level", "song", "artist", "session_id",
                      "location", "user_agent", "length"))
-    s = songs.where(F.col("song_id").isNotNull()).select(
-        F.col("title").alias("__title"), "song_id",
-        F.col("artist_id").alias("__song_artist"), "duration")
-    a = artists.where(F.col("artist_id").isNotNull()).select(
-        F.col("name").alias("__name"), "artist_id")
-    joined = (plays.join(s, plays["song"] == s["__title"], "inner")
-                   .join(a, plays["artist"] == a["__name"], "inner"))
-    if strict:
-        joined = joined.where(F.col("__song_artist") == F.col("artist_id"))
+    pairs = plays.select(F.col("song").alias("__song"), F.col("artist").alias("__artist")).distinct()
+    matches = pair_matches(pairs, songs, artists, strict=strict)
+    joined = plays.join(matches, (plays["song"] == matches["__song"])
+                        & (plays["artist"] == matches["__artist"]), "inner")
     cols = [epoch_ms_to_second("ts").alias("start_time"), "user_id", "level",
             "song_id", "artist_id", "session_id", "location", "user_agent"]
     if keep_lengths:
