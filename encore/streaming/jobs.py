@@ -18,7 +18,7 @@ from encore.schemas import LISTEN_LOG_COLUMNS
 from encore.session import fresh_location
 from encore.sources import json_load, tables
 from encore.sources.store import TableStore
-from encore.streaming.sinks import ORDER, BatchTable, latest_per_key, run_until_caught_up, stream_table
+from encore.streaming.sinks import ORDER, BatchTable, UpsertTable, run_until_caught_up, stream_table
 
 BATCH_ID_BASE = 1_000_000_000_000
 
@@ -65,12 +65,11 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- keyed state, upserted ----------------------------------------------------------
 def stream_upsert(spark: SparkSession, aggregated: DataFrame, keys: list, out: str,
-                  name: str) -> DataFrame:
+                  name: str, compact_every: int = 50) -> DataFrame:
     """Run a streaming aggregation in update mode and upsert its changed rows."""
-    store = TableStore(spark, out)
-    table = BatchTable(store, name)
+    table = UpsertTable(TableStore(spark, out), name, keys, compact_every)
     run_until_caught_up(aggregated, lambda df, bid: table.write(df, bid), f"{out}/_checkpoint_{name}")
-    return latest_per_key(table.read(), keys)
+    return table.current()
 
 
 def window_counts(spark: SparkSession, log_path: str, out: str, plays_only: bool,

@@ -63,6 +63,32 @@ class BatchTable:
         return self.read().where(F.col("batch_id") < batch_id)
 
 
+class UpsertTable(BatchTable):
+    """A batch-partitioned table read as the latest row per key.
+
+    Every ``compact_every`` micro-batches the rows of earlier batches are
+    folded into one compacted version before the new batch is written, so
+    reading the current state does not grow with the age of the stream.  The
+    compacted rows carry the previous batch's id: once batch ``b`` runs,
+    Spark never replays batch ``b - 1``, so no replay can overwrite them.
+    """
+
+    def __init__(self, store: TableStore, name: str, keys: list, compact_every: int = 50):
+        super().__init__(store, name)
+        self.keys, self.compact_every = keys, compact_every
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and batch_id % self.compact_every == 0 and self.exists():
+            earlier = self.before(batch_id)
+            state = latest_per_key(earlier, self.keys).withColumn(
+                "batch_id", F.lit(batch_id - 1).cast("long"))
+            self.store.overwrite(self.name, state, partition_by=["batch_id"])
+        super().write(df, batch_id)
+
+    def current(self) -> DataFrame:
+        return latest_per_key(self.read(), self.keys)
+
+
 def latest_per_key(rows: DataFrame, keys: list) -> DataFrame:
     """The row of the latest batch for each key (upsert semantics)."""
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]

@@ -140,3 +140,21 @@ def test_sliding_windows_match_expected_sql(spark, sf001):
 def test_late_quarantine_splits_rows(spark, sf001):
     passed = SJ.stream_late_event_quarantine(spark, sf001)
     assert 0 < passed.count() <= tables.listen_log(spark, sf001).count()
+
+
+def test_upsert_compaction_keeps_latest_rows(spark, scratch_dir):
+    from encore.sources.store import TableStore
+    from encore.streaming.sinks import UpsertTable
+    table = UpsertTable(TableStore(spark, scratch_dir + "/u"), "t", ["k"], compact_every=3)
+
+    def batch_rows(batch):
+        return [(k, batch) for k in range(batch % 4, 6)]
+    for batch in range(8):
+        table.write(spark.createDataFrame(batch_rows(batch), "k int, v int"), batch)
+    # A replay of the last batch writes the same rows again.
+    table.write(spark.createDataFrame(batch_rows(7), "k int, v int"), 7)
+    want = {}
+    for batch in range(8):
+        want.update(dict(batch_rows(batch)))
+    assert {r.k: r.v for r in table.current().collect()} == want
+    assert table.current().count() == len(want)
