@@ -65,10 +65,5 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for code that must touch a local file."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 __all__ = ["build_session", "checkpoint_dir", "ensure_checkpoint_dir",
-           "output_root", "fresh_location", "local_path", "OUTPUT_DIR_CONF"]
+           "output_root", "fresh_location", "OUTPUT_DIR_CONF"]
