@@ -13,6 +13,9 @@ from encore.sources import tables
 from encore.sources.store import TableStore
 
 DAY_MS = 86_400_000
+# Width of the time buckets of per-user look-backs: a minute keeps even a user
+# with a third of all events to a minute's worth of their rows per task.
+LOOKBACK_BUCKET_MS = 60_000
 
 
 def _with_user_id(log: DataFrame) -> DataFrame:
@@ -49,11 +52,11 @@ def level_history(log: DataFrame) -> DataFrame:
     """
     rows = _with_user_id(log).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     points = rows.groupBy("user_id", "ts", "level").agg(F.count(F.lit(1)).alias("n"))
-    day = F.floor(F.col("ts") / DAY_MS)
-    points = with_previous(points, ["user_id"], ["ts", "level"], day,
+    bucket = F.floor(F.col("ts") / LOOKBACK_BUCKET_MS)
+    points = with_previous(points, ["user_id"], ["ts", "level"], bucket,
                            F.struct("level"), "prev")
     starts = F.col("prev").isNull() | ~F.col("prev.level").eqNullSafe(F.col("level"))
-    points = fill_forward(points, ["user_id"], ["ts", "level"], day,
+    points = fill_forward(points, ["user_id"], ["ts", "level"], bucket,
                           F.when(starts, F.struct("ts", "level")), "run_start")
     runs = points.groupBy("user_id", "run_start").agg(F.sum("n").alias("n_events"))
     # Runs per user are bounded by the number of level changes, not by events.
