@@ -43,20 +43,20 @@ def _counts(spark: SparkSession, counts: dict) -> DataFrame:
 # -- staging loads ----------------------------------------------------------------
 def stage_events(store: TableStore, lines: DataFrame, paths: DataFrame) -> dict:
     """Load raw lines into staging_events and the rejected_lines quarantine."""
-    accepted, rejected = json_load.load_events(lines, paths)
+    accepted, rejected, parsed = json_load.load_events(lines, paths)
     store.overwrite("staging_events", accepted)
     store.overwrite("rejected_lines", rejected)
-    accepted.unpersist()
+    parsed.unpersist()
     return {"staging_events": store.read("staging_events").count(),
             "rejected_lines": store.read("rejected_lines").count()}
 
 
 def stage_songs(store: TableStore, files: DataFrame) -> dict:
     """Load raw song files into staging_songs and the rejected_files quarantine."""
-    accepted, rejected = json_load.load_songs(files)
+    accepted, rejected, parsed = json_load.load_songs(files)
     store.overwrite("staging_songs", accepted)
     store.overwrite("rejected_files", rejected)
-    accepted.unpersist()
+    parsed.unpersist()
     return {"staging_songs": store.read("staging_songs").count(),
             "rejected_files": store.read("rejected_files").count()}
 
@@ -128,7 +128,7 @@ def build_star(spark: SparkSession, store: TableStore, events: DataFrame, songs_
     if mode == "overwrite" and store.is_published(run_id):
         return {t: store.read(t).count() for t in STAR_ORDER}
 
-    built, rejected = {}, []
+    built, rejected, cached = {}, [], []
     staged = {}
 
     def finished(name):
@@ -141,6 +141,7 @@ def build_star(spark: SparkSession, store: TableStore, events: DataFrame, songs_
         cols = NOT_NULL.get(name, [])
         if cols and set_aside:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(df)
             df, bad = split_not_null(df, cols)
             rejected.append(_reject_rows(name, bad))
         if mode == "append":
@@ -192,6 +193,8 @@ def build_star(spark: SparkSession, store: TableStore, events: DataFrame, songs_
 
     if rejected:
         store.overwrite("rejected_rows", reduce(DataFrame.unionByName, rejected))
+    for df in cached:
+        df.unpersist()
     if mode == "overwrite":
         for name in STAR_ORDER:
             built[name] = store.publish(name, staged[name])

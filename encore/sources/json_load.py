@@ -176,19 +176,20 @@ def parse_event_lines(lines: DataFrame, mapping: list) -> DataFrame:
 def split_outcomes(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted rows without reason/line, rejected (file_key, line_no, reason, line)).
 
-    The parsed rows are persisted first: both outputs then read them, and
-    the optimizer cannot copy the parsing into each filter.
+    Persist ``parsed`` first when both outputs are used: they then read it
+    once, and the optimizer cannot copy the parsing into each filter.
     """
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     accepted = parsed.where(F.col("reason").isNull()).drop("reason", "line")
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "file_key", "line_no", "reason", "line")
     return accepted, rejected
 
 
-def load_events(lines: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed staging_events rows and rejected lines from raw event lines."""
-    return split_outcomes(parse_event_lines(lines, event_mapping(paths)))
+def load_events(lines: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(typed staging_events rows, rejected lines, the persisted parse to
+    unpersist once both are written) from raw event lines."""
+    parsed = parse_event_lines(lines, event_mapping(paths)).persist(StorageLevel.MEMORY_AND_DISK)
+    return (*split_outcomes(parsed), parsed)
 
 
 # -- songs ----------------------------------------------------------------------
@@ -216,12 +217,13 @@ def parse_song_files(files: DataFrame) -> DataFrame:
                           reason.alias("reason"), "body")
 
 
-def load_songs(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed staging_songs rows and rejected files from raw song files."""
+def load_songs(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(typed staging_songs rows, rejected files, the persisted parse to
+    unpersist once both are written) from raw song files."""
     parsed = parse_song_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = parsed.where(F.col("reason").isNull()).drop("reason", "body")
     rejected = parsed.where(F.col("reason").isNotNull()).select("file_key", "reason", "body")
-    return accepted, rejected
+    return accepted, rejected, parsed
 
 
 # -- raw files ------------------------------------------------------------------

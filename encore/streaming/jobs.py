@@ -203,11 +203,12 @@ def stream_lines(spark: SparkSession, lines_path: str, paths: DataFrame, out: st
     staged, quarantine = BatchTable(store, "staging_events"), BatchTable(store, "rejected_lines")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = json_load.split_outcomes(
-            json_load.parse_event_lines(batch.drop(ORDER), mapping))
+        parsed = json_load.parse_event_lines(batch.drop(ORDER), mapping).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        accepted, rejected = json_load.split_outcomes(parsed)
         staged.write(accepted, batch_id)
         quarantine.write(rejected, batch_id)
-        accepted.unpersist()
+        parsed.unpersist()
 
     run_until_caught_up(stream_table(spark, lines_path), handle, f"{out}/_checkpoint", mode="append")
     return staged.read().drop("batch_id")

@@ -17,8 +17,8 @@ def _mapping(spark, data_dir):
 def test_event_load_matches_brute_force(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     mapping = _mapping(spark, data_dir)
-    accepted, rejected = J.load_events(tables.log_lines(spark, data_dir),
-                                       tables.log_json_paths(spark, data_dir))
+    accepted, rejected, _ = J.load_events(tables.log_lines(spark, data_dir),
+                                          tables.log_json_paths(spark, data_dir))
     lines = tables.log_lines(spark, data_dir).toPandas()
     ok_rows, bad_rows = [], []
     for key, no, line in lines.itertuples(index=False):
@@ -36,7 +36,7 @@ def test_event_load_matches_brute_force(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_song_load_matches_brute_force(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    accepted, rejected = J.load_songs(tables.song_files(spark, data_dir))
+    accepted, rejected, _ = J.load_songs(tables.song_files(spark, data_dir))
     files = tables.song_files(spark, data_dir).toPandas()
     ok_rows, bad_rows = [], []
     for key, body in files.itertuples(index=False):
