@@ -157,3 +157,28 @@ def test_upsert_compaction_keeps_latest_rows(spark, scratch_dir):
         want.update(dict(batch_rows(batch)))
     assert {r.k: r.v for r in table.current().collect()} == want
     assert table.current().count() == len(want)
+
+
+def test_late_events_are_quarantined_by_watermark(spark, sf001, scratch_dir):
+    import pandas as pd
+    from encore.sources.store import TableStore
+    folder, parts = _landing(spark, sf001, scratch_dir, 4)
+    for i, part in enumerate(parts):
+        _land(folder, part, i)
+    out = os.path.join(scratch_dir, "late")
+    passed = SJ.quarantine_late(spark, folder, out, delay_ms=86_400_000).toPandas()
+    late = TableStore(spark, out).read("late_events").toPandas()
+    frames = [spark.read.parquet(p).toPandas() for p in parts]
+    want_pass, want_late, seen = [], [], None
+    for frame in frames:
+        ok = frame["ts"].notna()
+        if seen is not None:
+            ok &= frame["ts"] >= seen - 86_400_000
+        want_pass.append(frame[ok])
+        want_late.append(frame[~ok])
+        top = frame["ts"].max()
+        seen = top if seen is None else max(seen, top)
+    cols = list(frames[0].columns)
+    assert_same_rows(passed[cols], pd.concat(want_pass)[cols].reset_index(drop=True))
+    assert_same_rows(late[cols], pd.concat(want_late)[cols].reset_index(drop=True))
+    assert len(late) > 0
