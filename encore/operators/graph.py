@@ -16,22 +16,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     same type (any orderable type, e.g. a struct).  Each round lowers every
     label to the smallest label among its neighbours and then jumps it to
     the label of its label, which roughly halves path lengths per round.
+    The edges are materialized once; each round carries the previous label
+    along, so detecting convergence needs no extra join.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    both = (edges.select("src", "dst")
+            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+            .distinct().checkpoint())
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
         via_edges = (both.join(labels.withColumnRenamed("node", "src"), "src")
                      .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nbr")))
         lowered = (labels.join(via_edges, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nbr", "label")).alias("label")))
+                   .select("node", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("nbr", "label")).alias("label")))
         hop = lowered.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = (lowered.join(hop, "label", "left")
-                  .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
+                  .select("node", "old", F.least("label", F.coalesce("hop", "label")).alias("label"))
                   .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if not changed:
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
