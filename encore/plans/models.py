@@ -190,11 +190,11 @@ def segment_users(features: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
         "log_sessions", F.log1p("n_sessions"))
     inputs = ["log_plays", "log_sessions", "plays_per_session", "paid_share", "avg_length",
               "share_00h", "share_06h", "share_12h", "share_18h"]
-    pipeline = Pipeline(stages=[
+    spec = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50)])
-    model = pipeline.fit(prepared)
+    model = spec.fit(prepared)
     return model.transform(prepared).select("user_id", F.col("segment").cast("int"), *features.columns[1:])
 
 
