@@ -308,7 +308,7 @@ def load_day_fact(events: DataFrame, songs_staging: DataFrame, day: str) -> Data
     name = F.element_at(F.split(F.col("log_key"), "/"), -1)
     day_events = star.staging_events_from_log(events.where(name.startswith(day)))
     matched = star.match_plays(day_events, star.songs_dimension(songs_staging),
-                               star.artists_dimension(songs_staging))
+                               star.artists_dimension(songs_staging)).checkpoint()
     ok, _ = split_not_null(matched, ["start_time"])
     base = (datetime.date.fromisoformat(day) - datetime.date(1970, 1, 1)).days * DAY_ID_BASE
     return star.number_songplays(ok, start=base).withColumn("load_day", F.lit(day))
@@ -346,7 +346,8 @@ def fact_partition_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact stored by year and month of play, and the partitions written."""
     staging = star.staging_songs_from_catalog(tables.song_catalog(spark, data_dir))
     events = star.staging_events_from_log(tables.listen_log(spark, data_dir))
-    matched = star.match_plays(events, star.songs_dimension(staging), star.artists_dimension(staging))
+    matched = star.match_plays(events, star.songs_dimension(staging),
+                               star.artists_dimension(staging)).checkpoint()
     fact, _ = star.songplays_fact(matched)
     return write_fact_by_month(TableStore(spark, fresh_location(spark, "by_month")), fact)
 

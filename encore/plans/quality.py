@@ -162,7 +162,7 @@ def required_column_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     events, songs, artists = _star_inputs(spark, data_dir)
     users = star.users_dimension(events)
     time = star.time_dimension(events)
-    matched = star.match_plays(events, songs, artists)
+    matched = star.match_plays(events, songs, artists).checkpoint()
     songplays = star.number_songplays(matched)
     built = {"users": users, "songs": songs, "artists": artists, "time": time,
              "songplays": songplays}

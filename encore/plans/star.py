@@ -204,8 +204,9 @@ def build_fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with the stricter match: the song must belong to the artist."""
     staging = _songs_staging(spark, data_dir)
+    # Materialized once: numbering reads the matches twice.
     matched = match_plays(_events(spark, data_dir), songs_dimension(staging),
-                          artists_dimension(staging), strict=True)
+                          artists_dimension(staging), strict=True).checkpoint()
     fact, _ = songplays_fact(matched)
     return fact
 
