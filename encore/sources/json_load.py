@@ -16,7 +16,7 @@ either becomes one typed row or is set aside with a reason.  Reasons, in priorit
 import re
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -246,12 +246,30 @@ def _files(spark: SparkSession, prefix: str, glob: str) -> DataFrame:
 
 def read_log_files(spark: SparkSession, prefix: str, glob: str = "*.json") -> DataFrame:
     """Raw event lines (file_key, line_no, line) of every file under ``prefix``,
-    at any depth.  Each daily file is read whole and split into numbered
-    lines; a final newline does not start a line."""
-    files = _files(spark, prefix, glob)
-    text = F.regexp_replace(F.col("body"), r"\r?\n$", "")
-    exploded = files.select("file_key", F.posexplode(F.split(text, r"\r?\n")).alias("pos", "line"))
-    return exploded.select("file_key", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    at any depth.
+
+    Files are read line by line, so a large file is split over many tasks.
+    Within one file block Spark numbers rows consecutively
+    (``monotonically_increasing_id``), so a line's number is the count of lines
+    in the file's earlier blocks plus its position in its block.  The
+    per-block counts are a small table, one row per block; the lines
+    themselves are never shuffled.
+    """
+    parent = _key_prefix(spark, prefix)
+    raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+           .text(prefix))
+    path = F.col("_metadata.file_path")
+    key = F.when(path.startswith(parent), F.substring(path, len(parent) + 1, 1 << 20)).otherwise(path)
+    rows = raw.select(key.alias("file_key"), F.col("_metadata.file_block_start").alias("__blk"),
+                      F.monotonically_increasing_id().alias("__id"), F.col("value").alias("line"))
+    blocks = rows.groupBy("file_key", "__blk").agg(F.count(F.lit(1)).alias("__n"),
+                                                   F.min("__id").alias("__first"))
+    earlier = Window.partitionBy("file_key").orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_key", "__blk", "__first",
+                           F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    line_no = F.col("__before") + F.col("__id") - F.col("__first") + 1
+    return rows.join(blocks, ["file_key", "__blk"]).select(
+        "file_key", line_no.cast("int").alias("line_no"), "line")
 
 
 def read_song_files(spark: SparkSession, prefix: str, glob: str = "*.json") -> DataFrame:

@@ -112,3 +112,20 @@ def test_song_file_reconciliation(spark, data_root):
     want = pd.DataFrame([(k, R.load_song_body(b)[1] or "loaded") for k, b in
                          files.itertuples(index=False)], columns=["file_key", "outcome"])
     assert_same_rows(got, want)
+
+
+def test_large_log_file_numbers_lines_exactly(spark, scratch_dir):
+    # Made-up lines; small blocks make one file span many splits.
+    folder = os.path.join(scratch_dir, "log-data", "2018", "11")
+    os.makedirs(folder)
+    lines = [f'{{"n":{i},"pad":"{"x" * (i % 37)}"}}' for i in range(30000)] + ["", "tail"]
+    with open(os.path.join(folder, "2018-11-01-events.json"), "w") as f:
+        f.write("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = J.read_log_files(spark, os.path.join(scratch_dir, "log-data")).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = got.sort_values("line_no")
+    assert list(got["line_no"]) == list(range(1, len(lines) + 1))
+    assert list(got["line"]) == lines
