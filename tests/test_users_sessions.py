@@ -40,3 +40,19 @@ def test_user_state_upsert_is_idempotent(spark, sf001, scratch_dir):
     assert U.upsert_user_state(store, "users_state", log_state) == 0
     assert U.upsert_user_state(store, "users_state", prior) == 0
     assert store.read("users_state").count() == rows
+
+
+def test_session_sample_is_whole_repeatable_and_one_in_a_hundred(spark, data_root):
+    import math
+    for folder in ["sf0.01", "sf0.1"]:
+        d = f"{data_root}/{folder}"
+        got = S.session_sample(spark, d).toPandas()
+        again = S.session_sample(spark, d).toPandas()
+        log = spark.read.parquet(f"{d}/listen_log.parquet").toPandas()
+        sizes = log.groupby(["sessionId", "userId"]).size()
+        taken = got.groupby(["sessionId", "userId"]).size()
+        assert (taken == sizes[taken.index]).all()
+        assert sorted(map(tuple, got.astype(str).values)) == sorted(map(tuple, again.astype(str).values))
+        total, sampled = len(sizes), len(taken)
+        assert abs(sampled - total / 100) <= 4 * math.sqrt(total / 100) + 1
+        assert list(got.columns) == list(log.columns)
