@@ -150,6 +150,23 @@ def log_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest(tables.listen_log(spark, data_dir))
 
 
+def song_file_copies(files: DataFrame) -> DataFrame:
+    """Raw song files whose body is delivered under two or more keys: one row
+    per such file with the smallest key sharing its body and the number of
+    copies.  Bodies are grouped by their SHA-256, so no list of keys is
+    gathered, however many copies a body has."""
+    digests = files.select("file_key", F.sha2("body", 256).alias("__digest"))
+    groups = (digests.groupBy("__digest")
+              .agg(F.min("file_key").alias("first_key"), F.count(F.lit(1)).alias("n_copies"))
+              .where(F.col("n_copies") > 1))
+    return digests.join(groups, "__digest").select("file_key", "first_key", "n_copies")
+
+
+def duplicate_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song files delivered more than once under different keys."""
+    return song_file_copies(tables.song_files(spark, data_dir))
+
+
 # -- star-schema checks ---------------------------------------------------------
 def _star_inputs(spark, data_dir):
     events = star.staging_events_from_log(tables.listen_log(spark, data_dir))
@@ -356,6 +373,11 @@ f AS (SELECT song, artist, n_plays,
       FROM p)
 SELECT * FROM f WHERE NOT (title_found AND artist_found)"""
 
+DUPLICATE_SONG_FILES_SQL = """
+WITH g AS (SELECT sha256(body) AS digest, min(file_key) AS first_key, count(*) AS n_copies
+           FROM song_files GROUP BY 1 HAVING count(*) > 1)
+SELECT f.file_key, g.first_key, g.n_copies FROM song_files f JOIN g ON sha256(f.body) = g.digest"""
+
 PLAY_LENGTH_MISMATCH_SQL = Q.with_clause(Q.STAGING_SONGS, Q.SONGS, Q.ARTISTS, Q.MATCHES) + """
 SELECT session_id, user_id, start_time, song_id, length, duration, length - duration AS diff
 FROM matches

@@ -15,6 +15,7 @@ CASES = [
     (QL.orphan_fact_rows, QL.ORPHAN_FACT_ROWS_SQL),
     (QL.unmatched_plays, QL.UNMATCHED_PLAYS_SQL),
     (QL.play_length_mismatch, QL.PLAY_LENGTH_MISMATCH_SQL),
+    (QL.duplicate_song_files, QL.DUPLICATE_SONG_FILES_SQL),
 ]
 
 
