@@ -166,6 +166,27 @@ def registration_cohort_retention(spark: SparkSession, data_dir: str) -> DataFra
                     (F.col("n_active") / F.col("cohort_size")).alias("share")))
 
 
+def user_days(log: DataFrame) -> DataFrame:
+    """One row per (known user, UTC day): events, plays, seconds played,
+    distinct sessions and the level of the day's last event (the greatest
+    level if several events share that time)."""
+    rows = log.where(F.col("ts").isNotNull() & _known())
+    play = _play()
+    return (rows.groupBy("userId", utc_date("ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_events"),
+                 F.count(F.when(play, 1)).alias("n_plays"),
+                 F.coalesce(F.sum(F.when(play, F.col("length"))), F.lit(0.0)).alias("seconds"),
+                 F.count_distinct("sessionId").alias("n_sessions"),
+                 F.max(F.struct("ts", "level")).alias("last"))
+            .select("userId", "day", "n_events", "n_plays", "seconds", "n_sessions",
+                    F.col("last.level").alias("end_level")))
+
+
+def user_day_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known user and UTC day: activity totals and the end-of-day level."""
+    return user_days(_log(spark, data_dir))
+
+
 def top_songs_per_week(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most played (song, artist) pairs of each ISO week.
 
@@ -285,6 +306,23 @@ active AS (
 SELECT a.cohort, a.month, s.cohort_size, a.n_active, a.n_active / s.cohort_size AS share
 FROM active a JOIN sizes s USING (cohort)"""
 
+USER_DAY_SNAPSHOT_SQL = f"""
+WITH r AS (SELECT * FROM listen_log WHERE ts IS NOT NULL AND userId <> ''),
+agg AS (
+  SELECT userId, {Q.TS_DATE} AS day, count(*) AS n_events,
+         count(*) FILTER (WHERE page = 'NextSong') AS n_plays,
+         coalesce(sum(length) FILTER (WHERE page = 'NextSong'), 0) AS seconds,
+         count(DISTINCT sessionId) AS n_sessions
+  FROM r GROUP BY 1, 2),
+last AS (
+  SELECT userId, day, level AS end_level FROM (
+    SELECT userId, {Q.TS_DATE} AS day, level,
+           row_number() OVER (PARTITION BY userId, {Q.TS_DATE}
+                              ORDER BY ts DESC, level DESC NULLS LAST) AS rn
+    FROM r) WHERE rn = 1)
+SELECT a.userId, a.day, a.n_events, a.n_plays, a.seconds, a.n_sessions, l.end_level
+FROM agg a JOIN last l USING (userId, day)"""
+
 TOP_SONGS_PER_WEEK_SQL = f"""
 WITH counts AS (
   SELECT CAST(isoyear({Q.TS_MILLIS}) AS INTEGER) AS iso_year,

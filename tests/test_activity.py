@@ -18,6 +18,7 @@ CASES = [
     (A.registration_cohort_retention, A.REGISTRATION_COHORT_RETENTION_SQL),
     (A.top_songs_per_week, A.TOP_SONGS_PER_WEEK_SQL),
     (A.top_artists_by_listeners, A.TOP_ARTISTS_BY_LISTENERS_SQL),
+    (A.user_day_snapshot, A.USER_DAY_SNAPSHOT_SQL),
 ]
 
 
