@@ -187,6 +187,38 @@ def user_day_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_days(_log(spark, data_dir))
 
 
+def funnel(log: DataFrame) -> DataFrame:
+    """Per ISO week: known users who viewed Upgrade; who then submitted an
+    upgrade at or after their first view; who then played a song at the
+    paid level at or after that submission; and the share converted."""
+    t = epoch_ms_to_timestamp("ts")
+    rows = (log.where(F.col("ts").isNotNull() & _known())
+            .select("userId", "ts", "page", "level",
+                    F.extract(F.lit("YEAROFWEEK"), t).cast("int").alias("iso_year"),
+                    F.weekofyear(t).cast("int").alias("iso_week")))
+    week_user = ["iso_year", "iso_week", "userId"]
+    views = (rows.where(F.col("page") == "Upgrade").groupBy(*week_user)
+             .agg(F.min("ts").alias("viewed")))
+    submits = (rows.where(F.col("page") == "Submit Upgrade").join(views, week_user)
+               .where(F.col("ts") >= F.col("viewed"))
+               .groupBy(*week_user).agg(F.min("ts").alias("submitted")))
+    paid = (rows.where((F.col("page") == "NextSong") & (F.col("level") == "paid"))
+            .groupBy(*week_user).agg(F.max("ts").alias("last_paid")))
+    steps = (views.join(submits, week_user, "left").join(paid, week_user, "left")
+             .select(*week_user, F.col("submitted").isNotNull().alias("did_submit"),
+                     (F.col("last_paid") >= F.col("submitted")).alias("did_convert")))
+    out = (steps.groupBy("iso_year", "iso_week")
+           .agg(F.count(F.lit(1)).alias("n_viewed"),
+                F.count(F.when(F.col("did_submit"), 1)).alias("n_submitted"),
+                F.count(F.when(F.col("did_convert"), 1)).alias("n_converted")))
+    return out.withColumn("conversion", F.col("n_converted") / F.col("n_viewed"))
+
+
+def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly conversion from viewing the upgrade page to paid listening."""
+    return funnel(_log(spark, data_dir))
+
+
 def top_songs_per_week(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most played (song, artist) pairs of each ISO week.
 
@@ -323,6 +355,23 @@ last AS (
 SELECT a.userId, a.day, a.n_events, a.n_plays, a.seconds, a.n_sessions, l.end_level
 FROM agg a JOIN last l USING (userId, day)"""
 
+UPGRADE_FUNNEL_SQL = f"""
+WITH r AS (
+  SELECT userId, ts, page, level, CAST(isoyear({Q.TS_MILLIS}) AS INTEGER) AS iso_year,
+         CAST(week({Q.TS_MILLIS}) AS INTEGER) AS iso_week
+  FROM listen_log WHERE ts IS NOT NULL AND userId <> ''),
+v AS (SELECT iso_year, iso_week, userId, min(ts) AS viewed FROM r WHERE page = 'Upgrade' GROUP BY 1, 2, 3),
+s AS (SELECT v.iso_year, v.iso_week, v.userId, min(r.ts) AS submitted
+      FROM v JOIN r USING (iso_year, iso_week, userId)
+      WHERE r.page = 'Submit Upgrade' AND r.ts >= v.viewed GROUP BY 1, 2, 3),
+p AS (SELECT iso_year, iso_week, userId, max(ts) AS last_paid FROM r
+      WHERE page = 'NextSong' AND level = 'paid' GROUP BY 1, 2, 3)
+SELECT v.iso_year, v.iso_week, count(*) AS n_viewed, count(s.submitted) AS n_submitted,
+       count(*) FILTER (WHERE p.last_paid >= s.submitted) AS n_converted,
+       count(*) FILTER (WHERE p.last_paid >= s.submitted) / count(*) AS conversion
+FROM v LEFT JOIN s USING (iso_year, iso_week, userId) LEFT JOIN p USING (iso_year, iso_week, userId)
+GROUP BY 1, 2"""
+
 TOP_SONGS_PER_WEEK_SQL = f"""
 WITH counts AS (
   SELECT CAST(isoyear({Q.TS_MILLIS}) AS INTEGER) AS iso_year,

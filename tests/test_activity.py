@@ -19,6 +19,7 @@ CASES = [
     (A.top_songs_per_week, A.TOP_SONGS_PER_WEEK_SQL),
     (A.top_artists_by_listeners, A.TOP_ARTISTS_BY_LISTENERS_SQL),
     (A.user_day_snapshot, A.USER_DAY_SNAPSHOT_SQL),
+    (A.upgrade_funnel, A.UPGRADE_FUNNEL_SQL),
 ]
 
 
