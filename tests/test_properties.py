@@ -52,3 +52,57 @@ def test_dense_ids_follow_the_order(spark, rows, parts):
     assert ids == list(range(10, 10 + len(rows)))
     by_id = [(r["a"], r["b"]) for r in sorted(got, key=lambda r: r["id"])]
     assert by_id == sorted(rows)
+
+
+_MAPPING = [("userId", "user_id", "int"), ("ts", "ts", "bigint"), ("length", "length", "double"),
+            ("artist", "artist", "string"), ("sessionId", "session_id", "int")]
+_VALUES = st.one_of(
+    st.none(), st.booleans(), st.integers(-2**40, 2**40), st.integers(-2**70, 2**70),
+    st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.integers(-10**6, 10**6).map(lambda i: f" {i} "), st.integers(0, 99).map(str),
+    st.sampled_from(["", "  ", "abc", "1.5", "2e3", "+7", "-0"]),
+    st.text(max_size=20), st.text(min_size=120, max_size=140).map(lambda t: t * 2),
+    st.lists(st.integers(), max_size=2), st.dictionaries(st.text(max_size=3), st.integers(), max_size=2))
+
+
+@st.composite
+def _lines(draw):
+    import json
+    obj = {key: draw(_VALUES) for key, _, _ in _MAPPING if draw(st.booleans())}
+    text = json.dumps(obj, ensure_ascii=draw(st.booleans()))
+    shape = draw(st.sampled_from(["plain", "plain", "plain", "cut", "twice", "comma", "blank"]))
+    if shape == "cut":
+        text = text[: max(1, len(text) // 2)]
+    elif shape == "twice":
+        text = text + text
+    elif shape == "comma":
+        text = text + "," + text
+    elif shape == "blank":
+        text = " " * draw(st.integers(0, 3))
+    return text
+
+
+@SLOW
+@given(st.lists(_lines(), min_size=1, max_size=40))
+def test_event_lines_match_brute_force(spark, lines):
+    import json
+    from encore.sources import json_load as J
+    from tests import json_brute_force as R
+    df = spark.createDataFrame([("f", i + 1, x) for i, x in enumerate(lines)],
+                               "file_key string, line_no int, line string")
+    got = J.parse_event_lines(df, _MAPPING).orderBy("line_no").collect()
+    for row, line in zip(got, lines):
+        values, reason = R.load_event_line(line, _MAPPING)
+        assert row["reason"] == reason, line
+        if reason is None:
+            raw = json.loads(line)
+            for key, col, t in _MAPPING:
+                want = values[col]
+                if t == "double" and want is not None:
+                    assert abs(row[col] - want) <= 1e-9 * max(1.0, abs(want)), (line, col)
+                elif t != "string" or raw.get(key) is None or isinstance(raw.get(key), str):
+                    assert row[col] == want, (line, col)
+                else:
+                    # A non-string value in a string column is kept as Spark's
+                    # JSON text of it; only its presence is fixed.
+                    assert row[col] is not None, (line, col)
