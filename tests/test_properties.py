@@ -106,3 +106,37 @@ def test_event_lines_match_brute_force(spark, lines):
                     # A non-string value in a string column is kept as Spark's
                     # JSON text of it; only its presence is fixed.
                     assert row[col] is not None, (line, col)
+
+
+_SONG_VALUES = st.one_of(
+    st.none(), st.booleans(), st.integers(-2**40, 2**40), st.integers(1900, 2100),
+    st.floats(allow_nan=False, allow_infinity=False, width=32), st.sampled_from(["", "12", " x "]),
+    st.text(max_size=20), st.text(min_size=100, max_size=130).map(lambda t: t * 3))
+
+
+@st.composite
+def _song_bodies(draw):
+    import json
+    from tests.json_brute_force import SONG_FIELDS
+    obj = {key: draw(_SONG_VALUES) for key, _ in SONG_FIELDS if draw(st.booleans())}
+    text = json.dumps(obj, ensure_ascii=draw(st.booleans()))
+    return text[: len(text) // 2] if draw(st.integers(0, 5)) == 0 else text
+
+
+@SLOW
+@given(st.lists(_song_bodies(), min_size=1, max_size=30))
+def test_song_bodies_match_brute_force(spark, bodies):
+    from encore.sources import json_load as J
+    from tests import json_brute_force as R
+    df = spark.createDataFrame([(f"k{i}", b) for i, b in enumerate(bodies)], "file_key string, body string")
+    got = {r["file_key"]: r for r in J.parse_song_files(df).collect()}
+    for i, body in enumerate(bodies):
+        values, reason = R.load_song_body(body)
+        row = got[f"k{i}"]
+        assert row["reason"] == reason, body
+        if reason is None:
+            for key, t in R.SONG_FIELDS:
+                if t == "double" and values[key] is not None:
+                    assert abs(row[key] - values[key]) <= 1e-9 * max(1.0, abs(values[key])), (body, key)
+                else:
+                    assert row[key] == values[key], (body, key)
