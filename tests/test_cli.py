@@ -44,3 +44,20 @@ def test_json_star_command(spark, data_root, scratch_dir):
     counts = {k: int(v) for k, v in (line.split("\t") for line in done.stdout.strip().splitlines())}
     assert counts["staging_events"] + counts["rejected_lines"] == len(lines)
     assert counts["songplays"] > 0
+
+
+def test_reset_command_twice(data_root, scratch_dir):
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    cmd = [sys.executable, "-m", "encore", "--master", "local[2]", "reset",
+           "--paths", os.path.join(data_root, "sf0.001", "log_json_paths.parquet"),
+           "--out", os.path.join(scratch_dir, "star")]
+    outputs = []
+    for _ in range(2):
+        done = subprocess.run(cmd, env=dict(os.environ, PYTHONPATH=repo), capture_output=True,
+                              text=True, timeout=600, cwd=scratch_dir)
+        assert done.returncode == 0, done.stderr[-2000:]
+        outputs.append(sorted(done.stdout.strip().splitlines()))
+    assert outputs[0] == outputs[1]
+    rows = {line.split("\t")[0]: line.split("\t")[1:] for line in outputs[0]}
+    assert rows["staging_events"] == ["18", "0"] and rows["songplays"] == ["9", "0"]
+    assert len(rows) == 7
