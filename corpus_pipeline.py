@@ -17,27 +17,23 @@ COLUMNS = source_mixing.COLUMNS
 LEAST_LANGUAGE_SCORE = 0.4  # mean probability of the likeliest language
 
 
-def _rows_with(docs: DataFrame, verdicts: DataFrame, keep) -> DataFrame:
-    """The rows of ``docs`` whose doc_id a stage keeps.  A doc_id that stands for several texts stays if all of them pass."""
-    kept = verdicts.groupBy("doc_id").agg(F.min(keep).alias("keep")).where("keep").select(F.col("doc_id").alias("kept_id"))
-    return docs.select(*COLUMNS).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-
-
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter and those in which no language prevails."""
-    found = language_gru.predict_languages(docs, language_gru.train(docs))
-    return _rows_with(docs, found, (F.col("lang_pred") != language_gru.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    found = language_gru.predict_languages(docs, language_gru.train(docs), COLUMNS)
+    return found.where((F.col("lang_pred") != language_gru.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*COLUMNS)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality model scores under one half."""
     model = quality_model.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return _rows_with(docs, quality_model.score_texts(docs, model), F.col("score") >= 0.5)
+    return quality_model.score_texts(docs, model, COLUMNS).where("score >= 0.5").select(*COLUMNS)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _rows_with(docs, minhash_forest.near_texts(docs), F.col("kept")).dropDuplicates(["doc_id", "text"])
+    """Keep one document of each group of near duplicates, and all that have no doc_id.  Of rows that share a doc_id one stays."""
+    docs = docs.select(*COLUMNS)
+    kept = minhash_forest.near_texts(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

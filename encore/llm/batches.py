@@ -1,12 +1,12 @@
 """Run array code over text columns in Arrow batches of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-BATCH_BYTES = 4 << 20  # text handled at once; a single longer text is a batch of its own
+BATCH_BYTES = 2 << 20  # text handled at once; a single longer text is a batch of its own
 _MAX_SENT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SENT_BYTES = 16 << 20
 
@@ -33,15 +33,18 @@ def map_batches(docs: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Itera
 
 
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
-              schema: str, text: str = "text") -> DataFrame:
-    """Apply a function to every row of ``docs``, some megabytes of text at a time.
+              schema: str, carry: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+    """Columns ``carry`` of every row of ``docs`` with what a function makes of its text, some megabytes at a time.
 
     ``make`` runs once per task and returns the function, so that a task can
-    load a model or keep a cache.
+    load a model or keep a cache.  The function returns the columns of ``schema``.
     """
+    names = list(carry)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for batch in batches:
-            yield apply(batch)
+            made = apply(batch)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *made.columns], [*names, *made.schema.names])
 
-    return map_batches(docs, run, schema, text)
+    kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in names)
+    return map_batches(docs.select(*dict.fromkeys([*names, text])), run, kinds + schema, text)

@@ -9,6 +9,7 @@ it side by side, so that every step is a few operations on large arrays.
 """
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -183,8 +184,8 @@ def train(docs: DataFrame, rows: int = TRAIN_ROWS) -> ByteGru:
     return fit(texts, got.column("lang").to_pylist())
 
 
-def predict_languages(docs: DataFrame, net: ByteGru) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row of ``docs``.
+def predict_languages(docs: DataFrame, net: ByteGru, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Columns ``carry``, lang_pred and score of every row of ``docs``.
 
     ``score`` is the pooled probability of the predicted language.  Texts that
     are null or have no letter are ``und`` with score 0, and so is everything
@@ -200,11 +201,11 @@ def predict_languages(docs: DataFrame, net: ByteGru) -> DataFrame:
             prob = pooled_probabilities(own, texts) if own.languages else np.zeros((len(texts), 1))
             names = np.array(own.languages or [UNKNOWN], dtype=object)[prob.argmax(1)]
             return pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.where(known, names, UNKNOWN), pa.string()),
-                 pa.array(np.where(known, np.minimum(1, prob.max(1)), 0.0))], ["doc_id", "lang_pred", "score"])
+                [pa.array(np.where(known, names, UNKNOWN), pa.string()),
+                 pa.array(np.where(known, np.minimum(1, prob.max(1)), 0.0))], ["lang_pred", "score"])
         return predict
 
-    return map_texts(docs.select("doc_id", "text"), make, "doc_id long, lang_pred string, score double")
+    return map_texts(docs, make, "lang_pred string, score double", carry)
 
 
 def is_held_out():

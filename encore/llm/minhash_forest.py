@@ -66,11 +66,11 @@ def _sketch(docs: DataFrame, size: int) -> DataFrame:
             for i, row in zip(full, signatures([sets[i] for i in full]) if full else ()):
                 ids[i], signed[i] = _set_id(sets[i]), row.tobytes()
             return pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.binary()), pa.array(signed, pa.binary())],
-                ["doc_id", "text_hash", "n_shingles", "set_id", "signature"])
+                [pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.binary()), pa.array(signed, pa.binary())],
+                ["n_shingles", "set_id", "signature"])
         return sketch
 
-    return map_texts(docs, make, "doc_id long, text_hash long, n_shingles long, set_id binary, signature binary")
+    return map_texts(docs, make, "n_shingles long, set_id binary, signature binary", ("doc_id", "text_hash"))
 
 
 def _set_id(values: np.ndarray) -> bytes:

@@ -198,7 +198,7 @@ def encode_texts(docs: DataFrame, model_file: str, keep_ids: bool = True) -> Dat
             ends = np.cumsum(size)
             ids = [np.concatenate([[library.bos_id()], flat[e - n:e], [library.eos_id()]]).astype("<u4") for e, n in zip(ends, size)]
             decoded = [library.decode(own.tolist()) for own in ids]
-            columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(size + 2),
+            columns = {"n_tokens": pa.array(size + 2),
                        "ids_sha256": pa.array([hashlib.sha256(own.tobytes()).hexdigest() for own in ids]),
                        "decoded_sha256": pa.array([hashlib.sha256(d.encode()).hexdigest() for d in decoded])}
             if keep_ids:
@@ -206,8 +206,8 @@ def encode_texts(docs: DataFrame, model_file: str, keep_ids: bool = True) -> Dat
             return pa.RecordBatch.from_pydict(columns)
         return encode
 
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return map_texts(docs.select("doc_id", "text"), make, schema + ", ids array<int>, decoded string" * keep_ids)
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return map_texts(docs, make, schema + ", ids array<int>, decoded string" * keep_ids)
 
 
 def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:

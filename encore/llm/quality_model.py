@@ -9,6 +9,7 @@ follow-the-regularised-leader updates, which leave most of them at zero, and a
 score is the logistic function of one sparse dot product.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,16 +105,16 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Model:
     return fit(texts, got.column("quality").to_numpy())
 
 
-def score_texts(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, score) for every row of ``docs``; null and empty texts get the score of the bias."""
+def score_texts(docs: DataFrame, model: Model, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Columns ``carry`` and the score of every row of ``docs``; null and empty texts get the score of the bias."""
     sent = docs.sparkSession.sparkContext.broadcast((model.weights, model.bias))
 
     def make():
         own = Model(*sent.value)
         return lambda batch: pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(own.scores(batch.column("text")))], ["doc_id", "score"])
+            [pa.array(own.scores(batch.column("text")))], ["score"])
 
-    return map_texts(docs.select("doc_id", "text"), make, "doc_id long, score double")
+    return map_texts(docs, make, "score double", carry)
 
 
 def is_held_out():

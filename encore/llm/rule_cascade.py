@@ -183,13 +183,13 @@ def judge_texts(docs: DataFrame, rules: dict = RULES, sample_rows: int = SAMPLE_
             verdict = run_cascade(texts, np.flatnonzero(~failed), order, rules)
             chars = texts.bytes_in(_WORD_CHARS)
             return pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n), pa.array(chars), pa.array(texts.bytes_in(_SYMBOLS)),
+                [pa.array(n), pa.array(chars), pa.array(texts.bytes_in(_SYMBOLS)),
                  pa.array(duplicate_lines(texts)), pa.array(repeated), pa.array(failed), pa.array(~failed & (verdict < 0)),
                  pa.array([order[v] if v >= 0 else None for v in verdict], pa.string())],
-                ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by"])
+                ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by"])
         return judge
 
-    return map_texts(docs, make, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+    return map_texts(docs, make, "n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                                  "n_repeat_words long, base_failed boolean, kept boolean, rejected_by string")
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from encore.llm.words import Words, text_bytes
 
-CACHED_WORDS = 1_000_000  # in each Python worker; then the cache starts anew
+CACHED_WORDS = 300_000  # in each Python worker; then the cache starts anew
 
 
 def runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -25,8 +25,8 @@ def runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Encode texts with ``cut`` (bytes and bounds of texts to words) and ``encode`` (words to their ids in a row, and how many each has).
 
-    Words are told apart by their 64-bit hashes.  Among a million cached words
-    two share a hash with a chance of about 3 in 100 million."""
+    Words are told apart by their 64-bit hashes.  Among the cached words
+    two share a hash with a chance of about 1 in 100 million."""
 
     def __init__(self, cut: Callable[[np.ndarray, np.ndarray], Words], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.cut, self.encode = cut, encode
