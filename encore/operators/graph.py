@@ -76,5 +76,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         state = new.drop("old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
-            break
-    return state.select("node", "rank")
+            return state.select("node", "rank")
+    raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")

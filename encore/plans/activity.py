@@ -116,7 +116,7 @@ def ad_exposure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions with activity and events per UTC clock hour."""
     log = _log(spark, data_dir).where(F.col("ts").isNotNull())
-    return (log.groupBy(F.date_trunc("hour", epoch_ms_to_timestamp("ts")).alias("hour_start"))
+    return (log.groupBy(epoch_ms_to_timestamp(F.col("ts") - F.pmod("ts", F.lit(3_600_000))).alias("hour_start"))
             .agg(F.count_distinct("sessionId", "userId").alias("n_sessions"),
                  F.count(F.lit(1)).alias("n_events")))
 

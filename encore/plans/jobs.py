@@ -41,37 +41,40 @@ def _counts(spark: SparkSession, counts: dict) -> DataFrame:
 
 
 # -- staging loads ----------------------------------------------------------------
-def stage_events(store: TableStore, lines: DataFrame, paths: DataFrame) -> dict:
-    """Load raw lines into staging_events and the rejected_lines quarantine."""
-    accepted, rejected, parsed = json_load.load_events(lines, paths)
-    store.overwrite("staging_events", accepted)
-    store.overwrite("rejected_lines", rejected)
+def _stage_outcomes(store: TableStore, table: str, rejects: str, loaded: tuple) -> dict:
+    accepted, rejected, parsed = loaded
+    pending = {table: store.stage(table, accepted), rejects: store.stage(rejects, rejected)}
     parsed.unpersist()
-    return {"staging_events": store.read("staging_events").count(),
-            "rejected_lines": store.read("rejected_lines").count()}
+    return pending
+
+
+def stage_events(store: TableStore, lines: DataFrame, paths: DataFrame) -> dict:
+    """Type raw lines into pending folders of staging_events and the rejected_lines quarantine."""
+    return _stage_outcomes(store, "staging_events", "rejected_lines", json_load.load_events(lines, paths))
 
 
 def stage_songs(store: TableStore, files: DataFrame) -> dict:
-    """Load raw song files into staging_songs and the rejected_files quarantine."""
-    accepted, rejected, parsed = json_load.load_songs(files)
-    store.overwrite("staging_songs", accepted)
-    store.overwrite("rejected_files", rejected)
-    parsed.unpersist()
-    return {"staging_songs": store.read("staging_songs").count(),
-            "rejected_files": store.read("rejected_files").count()}
+    """Type raw song files into pending folders of staging_songs and the rejected_files quarantine."""
+    return _stage_outcomes(store, "staging_songs", "rejected_files", json_load.load_songs(files))
+
+
+def _show(store: TableStore, pending: dict, mode: str) -> None:
+    """Make pending folders the tables (overwrite) or part of them (append)."""
+    for name, path in pending.items():
+        (store.add if mode == "append" else store.publish)(name, path)
 
 
 def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw event lines typed into staging_events; bad lines quarantined."""
     store = TableStore(spark, fresh_location(spark, "staging_events"))
-    stage_events(store, tables.log_lines(spark, data_dir), tables.log_json_paths(spark, data_dir))
+    _show(store, stage_events(store, tables.log_lines(spark, data_dir), tables.log_json_paths(spark, data_dir)), "overwrite")
     return store.read("staging_events")
 
 
 def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw song files typed into staging_songs; bad files quarantined."""
     store = TableStore(spark, fresh_location(spark, "staging_songs"))
-    stage_songs(store, tables.song_files(spark, data_dir))
+    _show(store, stage_songs(store, tables.song_files(spark, data_dir)), "overwrite")
     return store.read("staging_songs")
 
 
@@ -110,17 +113,27 @@ def _reject_rows(table: str, rows: DataFrame) -> DataFrame:
                        F.to_json(F.struct(*rows.columns)).alias("record"))
 
 
+def next_id(store: TableStore) -> int:
+    """The id after the largest stored one; 0 for an absent or empty fact."""
+    if not store.exists("songplays"):
+        return 0
+    last = store.read("songplays").agg(F.max("songplay_id")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def build_star(spark: SparkSession, store: TableStore, events: DataFrame, songs_staging: DataFrame,
                mode: str = "overwrite", run_id: str | None = None, set_aside: bool = False,
-               stop_after: str | None = None) -> dict:
+               stop_after: str | None = None, along: dict | None = None) -> dict:
     """Build users, songs, artists, time and songplays from staging and store them.
 
     ``mode`` is ``overwrite`` (replace all five tables together) or ``append``
-    (add rows; fact ids continue after the stored maximum).  Rows breaking
-    NOT NULL fail the run, or with ``set_aside`` go to ``rejected_rows``.
-    Fact matches with a null ts always go to ``songplays_rejects``.
-    ``run_id`` makes the run resumable; ``stop_after`` ends it after a table.
-    Returns the row count of each table.
+    (add rows; fact ids continue after the stored maximum).  Either way all
+    tables are written aside and checked before any of them changes.  Rows
+    breaking NOT NULL fail the run, or with ``set_aside`` go to
+    ``rejected_rows``.  Fact matches with a null ts always go to
+    ``songplays_rejects``.  ``along`` has pending folders of other tables to
+    show together with these.  ``run_id`` makes an overwriting run resumable;
+    ``stop_after`` ends it after a table.  Returns the row count of each table.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be overwrite or append, not {mode!r}")
@@ -128,35 +141,28 @@ def build_star(spark: SparkSession, store: TableStore, events: DataFrame, songs_
     if mode == "overwrite" and store.is_published(run_id):
         return {t: store.read(t).count() for t in STAR_ORDER}
 
-    built, rejected, cached = {}, [], []
-    staged = {}
+    rejected, cached, staged, others = [], [], {}, dict(along or {})
 
     def finished(name):
         path = store.done_path(run_id, name) if mode == "overwrite" else None
         return path if store.is_complete(path) else None
 
     def write(name, df):
-        """Stage (or append) a table.  Rows breaking NOT NULL fail the run
-        before anything is published, or with ``set_aside`` are set aside."""
+        """Write a table aside.  Rows breaking NOT NULL fail the run here, or
+        with ``set_aside`` are set aside."""
         cols = NOT_NULL.get(name, [])
         if cols and set_aside:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(df)
             df, bad = split_not_null(df, cols)
             rejected.append(_reject_rows(name, bad))
-        if mode == "append":
-            if cols and not set_aside:
-                _require(name, df, cols)
-            store.append(name, df, sort_by=SORT_KEYS.get(name))
-            staged[name] = store.current(name)
-        else:
-            path = store.stage(name, df, sort_by=SORT_KEYS.get(name))
-            if cols and not set_aside:
-                # Checked on the written, still unpublished files: two columns
-                # read back instead of building the table a second time.
-                _require(name, spark.read.parquet(path), cols)
-            store.mark_done(run_id, name, path)
-            staged[name] = path
+        path = store.stage(name, df, sort_by=SORT_KEYS.get(name))
+        if cols and not set_aside:
+            # Checked on the written, still hidden files: two columns read
+            # back instead of building the table a second time.
+            _require(name, spark.read.parquet(path), cols)
+        store.mark_done(run_id, name, path)
+        staged[name] = path
         if stop_after == name:
             raise RunStopped(f"stopped after {name}")
 
@@ -166,39 +172,33 @@ def build_star(spark: SparkSession, store: TableStore, events: DataFrame, songs_
         "artists": lambda: star.artists_dimension(songs_staging),
         "time": lambda: star.time_dimension(events),
     }
-    for name in ["users", "songs", "artists", "time"]:
-        done = finished(name)
-        if done:
-            staged[name] = done
-            continue
-        write(name, dims[name]())
+    for name, build in dims.items():
+        if finished(name):
+            staged[name] = finished(name)
+        else:
+            write(name, build())
 
     if finished("songplays"):
         staged["songplays"] = finished("songplays")
     else:
-        songs = spark.read.parquet(staged["songs"])
-        artists = spark.read.parquet(staged["artists"])
-        matched = star.match_plays(events, songs, artists).persist(StorageLevel.MEMORY_AND_DISK)
+        matched = star.match_plays(events, store.read_path(staged["songs"]),
+                                   store.read_path(staged["artists"])).persist(StorageLevel.MEMORY_AND_DISK)
         ok, null_ts = split_not_null(matched, ["start_time"])
-        start = 0
-        if mode == "append" and store.exists("songplays"):
-            start = (store.read("songplays").agg(F.max("songplay_id")).first()[0] or -1) + 1
-        fact = star.number_songplays(ok, start)
-        if mode == "append":
-            store.append("songplays_rejects", null_ts)
-        else:
-            store.overwrite("songplays_rejects", null_ts)
-        write("songplays", fact)
+        others["songplays_rejects"] = store.stage("songplays_rejects", null_ts)
+        write("songplays", star.number_songplays(ok, next_id(store) if mode == "append" else 0))
         matched.unpersist()
 
     if rejected:
-        store.overwrite("rejected_rows", reduce(DataFrame.unionByName, rejected))
+        others["rejected_rows"] = store.stage("rejected_rows", reduce(DataFrame.unionByName, rejected))
     for df in cached:
         df.unpersist()
+    _show(store, others, mode)
+    for name in STAR_ORDER:
+        if mode == "append":
+            store.add(name, staged[name])
+        else:
+            store.mark_done(run_id, name, store.publish(name, staged[name]))
     if mode == "overwrite":
-        for name in STAR_ORDER:
-            built[name] = store.publish(name, staged[name])
-            store.mark_done(run_id, name, built[name])
         store.mark_published(run_id)
     return {t: store.read(t).count() for t in STAR_ORDER}
 
@@ -232,14 +232,13 @@ def resume_star_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_to_star(spark: SparkSession, lines: DataFrame, paths: DataFrame, song_files: DataFrame,
                  out: str, mode: str = "overwrite") -> DataFrame:
     """The whole job: raw lines and song files into staging, then the star
-    tables from staging; returns each table's row count."""
+    tables from this load's staging rows; returns each table's row count."""
     store = TableStore(spark, out)
-    counts = {}
-    counts.update(stage_events(store, lines, paths))
-    counts.update(stage_songs(store, song_files))
-    events = store.read("staging_events").drop("file_key", "line_no")
-    songs = store.read("staging_songs").drop("file_key")
-    counts.update(build_star(spark, store, events, songs, mode=mode, set_aside=True))
+    pending = stage_events(store, lines, paths) | stage_songs(store, song_files)
+    events = store.read_path(pending["staging_events"]).drop("file_key", "line_no")
+    songs = store.read_path(pending["staging_songs"]).drop("file_key")
+    counts = build_star(spark, store, events, songs, mode=mode, set_aside=True, along=pending)
+    counts |= {name: store.read(name).count() for name in pending}
     fact_rejects = store.read("songplays_rejects")
     n_rows = fact_rejects.count()
     if store.exists("rejected_rows"):
@@ -263,8 +262,7 @@ def append_fact(spark: SparkSession, store: TableStore, events: DataFrame,
     matched = star.match_plays(events, star.songs_dimension(songs_staging),
                                star.artists_dimension(songs_staging)).checkpoint()
     ok, null_ts = split_not_null(matched, ["start_time"])
-    start = (store.read("songplays").agg(F.max("songplay_id")).first()[0] or -1) + 1
-    store.append("songplays", star.number_songplays(ok, start))
+    store.append("songplays", star.number_songplays(ok, next_id(store)))
     store.append("songplays_rejects", null_ts)
 
 
@@ -311,15 +309,18 @@ def load_day_fact(events: DataFrame, songs_staging: DataFrame, day: str) -> Data
                                star.artists_dimension(songs_staging)).checkpoint()
     ok, _ = split_not_null(matched, ["start_time"])
     base = (datetime.date.fromisoformat(day) - datetime.date(1970, 1, 1)).days * DAY_ID_BASE
-    return star.number_songplays(ok, start=base).withColumn("load_day", F.lit(day))
+    return star.number_songplays(ok, start=base)
 
 
 def incremental_load(spark: SparkSession, store: TableStore, events: DataFrame,
                      songs_staging: DataFrame, day: str) -> DataFrame:
-    """Replace only day ``day``'s partition of the stored fact."""
-    store.replace_partitions("songplays_daily", load_day_fact(events, songs_staging, day),
-                             ["load_day"], sort_by=["songplay_id"])
-    return store.read("songplays_daily").where(F.col("load_day") == day).drop("load_day")
+    """Replace only day ``day``'s share of the stored fact.
+
+    Every load day is a table of its own, so its new rows are written aside
+    and take the place of the old ones in one step, also if there are none."""
+    name = f"songplays_daily/load_day={day}"
+    store.overwrite(name, load_day_fact(events, songs_staging, day), sort_by=["songplay_id"])
+    return store.read(name)
 
 
 def incremental_daily_load(spark: SparkSession, data_dir: str, day: str = "2018-11-15") -> DataFrame:

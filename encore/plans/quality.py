@@ -201,7 +201,7 @@ def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for table, df in dims.items():
         key = PRIMARY_KEYS[table]
-        text = (F.date_format(F.col(key), "yyyy-MM-dd HH:mm:ss") if table == "time"
+        text = (F.col(key).cast("string") if table == "time"
                 else F.col(key).cast("string"))
         parts.append(duplicate_keys(df, key).select(
             F.lit(table).alias("table_name"), text.alias("key_value"), "n_rows"))
@@ -218,7 +218,7 @@ def orphan_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
               ("start_time", star.time_dimension(events), "start_time")]
     parts = []
     for column, dim, key in checks:
-        text = (F.date_format(F.col(column), "yyyy-MM-dd HH:mm:ss") if column == "start_time"
+        text = (F.col(column).cast("string") if column == "start_time"
                 else F.col(column).cast("string"))
         parts.append(orphan_rows(fact, column, dim, key).select(
             "songplay_id", F.lit(column).alias("reference"), text.alias("value")))

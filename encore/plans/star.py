@@ -131,7 +131,7 @@ def number_songplays(matched: DataFrame, start: int = 0) -> DataFrame:
     """Give matched plays dense ids ``start ..`` in a repeatable order."""
     # Rows without a start_time (kept only by constraint reports) share a
     # bucket that sorts before every minute, as NULL sorts first.
-    minute = F.coalesce(F.date_trunc("minute", F.col("start_time")),
+    minute = F.coalesce(F.expr("start_time - make_dt_interval(0, 0, 0, second(start_time))"),
                         F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'"))
     return with_dense_ids(matched.select(*FACT_ORDER), "songplay_id", FACT_ORDER, minute, start=start)
 

@@ -123,10 +123,12 @@ def state_view(state_rows: DataFrame) -> DataFrame:
 
 def state_changes(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Rows of ``incoming`` that win over the current state: users not yet
-    present, or with an as_of at or after the stored one and a different row."""
+    present, or with a later as_of, or with an equal one unless they come from
+    the older source."""
     cur = current.select(*[F.col(c).alias("cur_" + c) for c in STATE_COLUMNS])
     joined = incoming.join(cur, incoming["user_id"] == cur["cur_user_id"], "left")
-    wins = F.col("cur_user_id").isNull() | (F.col("as_of") >= F.col("cur_as_of"))
+    wins = (F.col("cur_user_id").isNull() | (F.col("as_of") > F.col("cur_as_of"))
+            | ((F.col("as_of") == F.col("cur_as_of")) & (F.col("source") != "prior")))
     differs = F.col("cur_user_id").isNull() | ~(
         F.col("level").eqNullSafe(F.col("cur_level"))
         & F.col("as_of").eqNullSafe(F.col("cur_as_of"))

@@ -29,6 +29,7 @@ _TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType
 _INTEGER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
 _NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_BROKEN = "__not_json"  # holds the text of a line that is not valid JSON
 _KEY_PATH = re.compile(r"^\$(?:\['([^'\]]+)'\]|\.([A-Za-z_][A-Za-z0-9_]*))$")
 
 
@@ -36,18 +37,20 @@ _KEY_PATH = re.compile(r"^\$(?:\['([^'\]]+)'\]|\.([A-Za-z_][A-Za-z0-9_]*))$")
 def _structure_reason(text: Column) -> Column:
     """Reason a text is not exactly one JSON object, or null if it is one.
 
-    ``[`` + text + ``]`` is a valid array exactly when the text is a
-    comma-separated sequence of JSON values; its length tells one value from
-    several.  Values written back to back (``{..}{..}``) are recognized by
-    putting a comma between them.
+    ``[`` + text + ``,0]`` is an array with one element more than the text has
+    values.  It is shorter if the text closes the array itself, as a stray
+    bracket after the object does.  Values written back to back (``{..}{..}``)
+    are recognized by putting a comma between them.  The array functions
+    forgive quotes and control characters that JSON forbids; the parsers of the
+    values do not.
     """
-    wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
     separated = F.json_array_length(F.concat(
-        F.lit("["), F.regexp_replace(text, r"\}\s*\{", "},{"), F.lit("]")))
+        F.lit("["), F.regexp_replace(text, r"\}\s*\{", "},{"), F.lit(",0]")))
     return (F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit("blank"))
-            .when(wrapped > 1, F.lit("several_values"))
-            .when(wrapped.isNull() & (F.coalesce(separated, F.lit(0)) > 1), F.lit("several_values"))
-            .when(wrapped.isNull() | ~F.ltrim(text).startswith("{"), F.lit("invalid_json")))
+            .when(wrapped > 2, F.lit("several_values"))
+            .when(wrapped.isNull() & (F.coalesce(separated, F.lit(0)) > 2), F.lit("several_values"))
+            .when(wrapped.isNull() | (wrapped < 2) | ~text.rlike(r"^[ \t\r\n]*\{"), F.lit("invalid_json")))
 
 
 def _field_columns(parsed: Column, key: str, i: int) -> list:
@@ -153,9 +156,11 @@ def parse_event_lines(lines: DataFrame, mapping: list) -> DataFrame:
     mapped key (keys match case-sensitively; absent keys and JSON null give
     null), then converted with strict patterns.
     """
-    keys = T.StructType([T.StructField(key, T.StringType(), True) for key, _, _ in mapping])
+    keys = T.StructType([T.StructField(key, T.StringType(), True) for key, _, _ in mapping]
+                        + [T.StructField(_BROKEN, T.StringType(), True)])
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _BROKEN}
     fields = _spread(lines).select("file_key", "line_no", "line",
-                                   F.from_json("line", keys).alias("__j"))
+                                   F.from_json("line", keys, strict).alias("__j"))
     cols, bad, long_ = [], [], []
     for i, (key, column, type_name) in enumerate(mapping):
         typed, is_bad = _text_convert(F.col("__j")[key], type_name)
@@ -165,9 +170,10 @@ def parse_event_lines(lines: DataFrame, mapping: list) -> DataFrame:
             long_.append(F.coalesce(exceeds_bytes(typed), F.lit(False)))
     checked = fields.select("file_key", "line_no", "line",
                             _structure_reason(F.col("line")).alias("__shape"), *cols,
+                            F.col("__j")[_BROKEN].isNotNull().alias("__broken"),
                             F.array_contains(F.array(*bad), True).alias("__bad"),
                             F.array_contains(F.array(*long_), True).alias("__long"))
-    reason = F.coalesce("__shape", _first_reason([(F.col("__bad"), "bad_value"),
+    reason = F.coalesce("__shape", _first_reason([(F.col("__broken"), "invalid_json"), (F.col("__bad"), "bad_value"),
                                                   (F.col("__long"), "too_long")]))
     return checked.select("file_key", "line_no", *[c for _, c, _ in mapping],
                           reason.alias("reason"), "line")
@@ -240,7 +246,7 @@ def _files(spark: SparkSession, prefix: str, glob: str) -> DataFrame:
     raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
            .text(prefix, wholetext=True))
     path = F.col("_metadata.file_path")
-    key = F.when(path.startswith(parent), F.substring(path, len(parent) + 1, 1 << 20)).otherwise(path)
+    key = F.when(path.startswith(parent), F.substr(path, F.lit(len(parent) + 1))).otherwise(path)
     return raw.select(key.alias("file_key"), F.col("value").alias("body"))
 
 
@@ -259,7 +265,7 @@ def read_log_files(spark: SparkSession, prefix: str, glob: str = "*.json") -> Da
     raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
            .text(prefix))
     path = F.col("_metadata.file_path")
-    key = F.when(path.startswith(parent), F.substring(path, len(parent) + 1, 1 << 20)).otherwise(path)
+    key = F.when(path.startswith(parent), F.substr(path, F.lit(len(parent) + 1))).otherwise(path)
     rows = raw.select(key.alias("file_key"), F.col("_metadata.file_block_start").alias("__blk"),
                       F.monotonically_increasing_id().alias("__id"), F.col("value").alias("line"))
     blocks = rows.groupBy("file_key", "__blk").agg(F.count(F.lit(1)).alias("__n"),

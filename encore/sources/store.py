@@ -9,6 +9,7 @@ rows are never rewritten.  Dropping a table commits an empty marker version
 instead of deleting files.
 """
 
+import json
 import time
 import uuid
 
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 _SUCCESS = "_SUCCESS"
 _DROPPED = "_DROPPED"
+_SCHEMA = "_SCHEMA"
 
 
 class TableStore:
@@ -93,7 +95,14 @@ class TableStore:
         path = self.current(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.read_path(path)
+
+    def read_path(self, path: str) -> DataFrame:
+        """Read a written folder with the schema it was written with, which an empty one needs."""
+        if not self._exists(f"{path}/{_SCHEMA}"):
+            return self.spark.read.parquet(path)
+        schema = T.StructType.fromJson(json.loads(self._read_text(f"{path}/{_SCHEMA}")))
+        return self.spark.read.schema(schema).parquet(path)
 
     # -- writes ------------------------------------------------------------
     def stage(self, name: str, df: DataFrame, sort_by: list | None = None,
@@ -112,6 +121,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._touch(f"{path}/{_SCHEMA}", df.schema.json())
         return path
 
     def is_complete(self, path: str | None) -> bool:
@@ -125,6 +135,20 @@ class TableStore:
         self._rename(pending, target)
         return target
 
+    def add(self, name: str, pending: str) -> str:
+        """Move the files of a completely written pending folder into the current version."""
+        current = self.current(name)
+        if current is None:
+            return self.publish(name, pending)
+        if not self.is_complete(pending):
+            raise ValueError(f"{pending} is not a completely written table")
+        p, fs = self._path(pending)
+        for status in fs.listStatus(p):
+            file = status.getPath().getName()
+            if not file.startswith(("_", ".")):  # data files have names of their own
+                self._rename(f"{pending}/{file}", f"{current}/{file}")
+        return current
+
     def overwrite(self, name: str, df: DataFrame, sort_by: list | None = None,
                   partition_by: list | None = None) -> str:
         """Write ``df`` as a new version of ``name``; visible once committed."""

@@ -8,7 +8,7 @@ function runs its stream until it has caught up and returns the result table.
 """
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.text import parse_int
@@ -102,17 +102,18 @@ def stream_active_users_sliding(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def session_state(spark: SparkSession, log_path: str, out: str) -> DataFrame:
+    """Session summaries from a state with one small row per session and played song."""
     play = _play()
-    agg = (stream_table(spark, log_path).groupBy("sessionId", "userId")
+    agg = (stream_table(spark, log_path).withColumn("played", F.when(play, F.col("song")))
+           .groupBy("sessionId", "userId", "played")
            .agg(F.min("ts").alias("first"), F.max("ts").alias("last"),
                 F.count(F.lit(1)).alias("n_events"), F.count(F.when(play, 1)).alias("n_plays"),
-                F.sum(F.when(play, F.col("length"))).alias("seconds"),
-                F.collect_set(F.when(play, F.col("song"))).alias("songs")))
-    state = stream_upsert(spark, agg, ["sessionId", "userId"], out, "sessions")
-    return state.select("sessionId", "userId", epoch_ms_to_timestamp("first").alias("first_ts"),
-                        epoch_ms_to_timestamp("last").alias("last_ts"), "n_events", "n_plays",
-                        F.coalesce("seconds", F.lit(0.0)).alias("seconds_played"),
-                        F.size("songs").cast("long").alias("n_songs"))
+                F.sum(F.when(play, F.col("length"))).alias("seconds")))
+    state = stream_upsert(spark, agg, ["sessionId", "userId", "played"], out, "sessions")
+    return state.groupBy("sessionId", "userId").agg(
+        epoch_ms_to_timestamp(F.min("first")).alias("first_ts"), epoch_ms_to_timestamp(F.max("last")).alias("last_ts"),
+        F.sum("n_events").alias("n_events"), F.sum("n_plays").alias("n_plays"),
+        F.coalesce(F.sum("seconds"), F.lit(0.0)).alias("seconds_played"), F.count("played").alias("n_songs"))
 
 
 def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,41 +140,23 @@ def stream_user_level_state(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- first arrivals -------------------------------------------------------------------
 def first_arrivals(spark: SparkSession, stream: DataFrame, keys: list, columns: list,
                    out: str, name: str) -> DataFrame:
-    """Emit, once, the first row in arrival order of each key.
-
-    The streaming aggregation keeps only each key's first and latest arrival
-    positions (file, row index), not the rows themselves.  A key is new in a
-    batch exactly when its first arrival comes after everything earlier
-    batches saw (their high-water mark); its first row is then read back
-    from that batch's own files by position.  So each key is written once, in
-    the batch where it first appears, and the state stays small per key.
+    """Emit, once, the first row in arrival order of each key (nulls equal).
+
+    Rows arrive by micro-batch, then by file and position.  A key is new in a
+    batch if no earlier batch has emitted it, whatever the files' times are.
+    ``columns`` include ``keys``.
     """
-    store = TableStore(spark, out)
-    emitted, marks = BatchTable(store, name), BatchTable(store, f"{name}_marks")
-    agg = stream.groupBy(*keys).agg(F.min(ORDER).alias("first"), F.max(ORDER).alias("last"))
+    emitted = BatchTable(TableStore(spark, out), name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = marks.before(batch_id)
-        mark = earlier.agg(F.max("mark")).first()[0] if earlier is not None else None
-        # Materialized once (the batch of a stateful aggregation cannot be cached).
-        batch = batch.checkpoint()
-        new = batch
-        if mark is not None:
-            bound = F.struct(F.lit(mark["t"]).alias("t"), F.lit(mark["f"]).alias("f"),
-                             F.lit(mark["r"]).alias("r"))
-            new = batch.where(F.col("first") > bound)
-        firsts = new.select(F.col("first.f").alias("__f"), F.col("first.r").alias("__r"))
-        # The files of one micro-batch: a bounded list (files per trigger).
-        files = [r["__f"] for r in firsts.select("__f").distinct().collect()]
-        if files:
-            source = spark.read.parquet(*files).select(
-                *columns, F.col("_metadata.file_path").alias("__f"),
-                F.col("_metadata.row_index").alias("__r"))
-            rows = source.join(firsts, ["__f", "__r"]).select(*columns)
-            emitted.write(rows, batch_id)
-        marks.write(batch.agg(F.max("last").alias("mark")), batch_id)
-
-    run_until_caught_up(agg, handle, f"{out}/_checkpoint_{name}")
+        firsts = batch.groupBy(*keys).agg(F.min_by(F.struct(*columns), ORDER).alias("row")).select("row.*")
+        earlier = emitted.before(batch_id)
+        if earlier is not None:
+            seen = earlier.select(*[F.col(k).alias(f"seen_{k}") for k in keys])
+            firsts = firsts.join(seen, [F.col(k).eqNullSafe(F.col(f"seen_{k}")) for k in keys], "left_anti")
+        emitted.write(firsts, batch_id)
+
+    run_until_caught_up(stream, handle, f"{out}/_checkpoint_{name}", mode="append")
     if not emitted.exists():
         return spark.createDataFrame([], stream.select(*columns).schema)
     return emitted.read().drop("batch_id")
@@ -222,23 +205,27 @@ def stream_load_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_late(spark: SparkSession, log_path: str, out: str,
                     delay_ms: int = 86_400_000) -> DataFrame:
-    """Pass events whose ts is within ``delay_ms`` of the latest event time
-    seen in earlier micro-batches; set older (and timeless) events aside."""
+    """Pass events whose ts is within ``delay_ms`` of the latest event time in
+    earlier log files; set older (and timeless) events aside.
+
+    Log files are ordered by their keys, so it does not matter how many of
+    them a micro-batch holds."""
     store = TableStore(spark, out)
     passed, late, marks = (BatchTable(store, "events"), BatchTable(store, "late_events"),
                            BatchTable(store, "event_time_marks"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = marks.before(batch_id)
-        seen = earlier.agg(F.max("max_ts")).first()[0] if earlier is not None else None
         rows = batch.drop(ORDER).persist(StorageLevel.MEMORY_AND_DISK)
-        ok = F.col("ts").isNotNull()
-        if seen is not None:
-            ok = ok & (F.col("ts") >= F.lit(seen - delay_ms))
-        passed.write(rows.where(ok), batch_id)
-        late.write(rows.where(~ok).withColumn(
-            "reason", F.when(F.col("ts").isNull(), "no_event_time").otherwise("late")), batch_id)
-        marks.write(rows.agg(F.max("ts").alias("max_ts")), batch_id)
+        marks.write(rows.groupBy("log_key").agg(F.max("ts").alias("max_ts")), batch_id)
+        # One row per log file and batch.
+        files = marks.before(batch_id + 1).groupBy("log_key").agg(F.max("max_ts").alias("max_ts"))
+        earlier = Window.orderBy("log_key").rowsBetween(Window.unboundedPreceding, -1)
+        seen = files.select(F.col("log_key").alias("seen_key"), F.max("max_ts").over(earlier).alias("seen"))
+        known = rows.join(seen, F.col("log_key").eqNullSafe(F.col("seen_key")), "left")
+        ok = F.col("ts").isNotNull() & (F.col("seen").isNull() | (F.col("ts") >= F.col("seen") - delay_ms))
+        passed.write(known.where(ok).select(*rows.columns), batch_id)
+        late.write(known.where(~ok).select(
+            *rows.columns, F.when(F.col("ts").isNull(), "no_event_time").otherwise("late").alias("reason")), batch_id)
         rows.unpersist()
 
     run_until_caught_up(stream_table(spark, log_path), handle, f"{out}/_checkpoint", mode="append")

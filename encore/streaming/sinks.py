@@ -17,7 +17,7 @@ from encore.sources.store import TableStore
 ORDER = "__arrival"
 
 
-def stream_table(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, files_per_trigger: int = 1000) -> DataFrame:
     """Read a Parquet table as a stream, ``files_per_trigger`` files per
     micro-batch, oldest first, with an ``__arrival`` order column
     (file time, file path, row index) giving the table's row order."""

@@ -1,10 +1,12 @@
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from encore.operators.checks import ConstraintViolation
 from encore.plans import jobs, star
+from encore.schemas import STAR_TABLES
 from encore.sources import tables
 from encore.sources.store import TableStore
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -77,8 +79,8 @@ def test_append_mode_accumulates(spark, sf0001, scratch_dir):
     assert len(two["users"]) == 2 * len(one["users"])
     ids = two["songplays"]["songplay_id"]
     assert ids.is_unique and ids.min() == 0
-    # Doubled dimensions multiply the new fact rows by 4.
-    assert len(two["songplays"]) == len(one["songplays"]) * 5
+    # The new plays are matched with the new load's songs and artists only.
+    assert len(two["songplays"]) == len(one["songplays"]) * 2
 
 
 def test_incremental_rerun_replaces_only_that_day(spark, sf001, scratch_dir):
@@ -87,11 +89,11 @@ def test_incremental_rerun_replaces_only_that_day(spark, sf001, scratch_dir):
     songs = star.staging_songs_from_catalog(tables.song_catalog(spark, sf001))
     jobs.incremental_load(spark, store, log, songs, "2018-11-14")
     first = jobs.incremental_load(spark, store, log, songs, "2018-11-15").toPandas()
-    other = store.read("songplays_daily").where("load_day = '2018-11-14'").toPandas()
+    other = store.read("songplays_daily/load_day=2018-11-14").toPandas()
     again = jobs.incremental_load(spark, store, log, songs, "2018-11-15").toPandas()
     assert_same_rows(again, first)
-    assert_same_rows(store.read("songplays_daily").where("load_day = '2018-11-14'").toPandas(), other)
-    all_ids = store.read("songplays_daily").select("songplay_id").toPandas()["songplay_id"]
+    assert_same_rows(store.read("songplays_daily/load_day=2018-11-14").toPandas(), other)
+    all_ids = pd.concat([other, again])["songplay_id"]
     assert all_ids.is_unique
 
 
@@ -119,3 +121,40 @@ def test_reconciliation_sums_to_lines(spark, data_root):
     lines = tables.log_lines(spark, odd).groupBy("file_key").count()
     joined = rec.join(lines, "file_key", "full").where("n IS NULL OR count IS NULL OR n <> count")
     assert joined.count() == 0
+
+
+def test_ids_continue_after_zero_and_from_empty(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    assert jobs.next_id(store) == 0
+    store.create_empty("songplays", STAR_TABLES["songplays"])
+    assert jobs.next_id(store) == 0
+    store.overwrite("songplays", spark.range(1).withColumnRenamed("id", "songplay_id"))
+    assert jobs.next_id(store) == 1
+
+
+def test_failed_append_changes_no_table(spark, sf0001, scratch_dir):
+    out = os.path.join(scratch_dir, "star")
+    jobs.run_star(spark, sf0001, out)
+    store = TableStore(spark, out)
+    before = {t: store.read(t).count() for t in jobs.STAR_ORDER}
+    events = star.staging_events_from_log(tables.listen_log(spark, sf0001))
+    songs = star.staging_songs_from_catalog(tables.song_catalog(spark, sf0001)).withColumn("title", F.lit(None).cast("string"))
+    with pytest.raises(ConstraintViolation):
+        jobs.build_star(spark, store, events, songs, mode="append")
+    assert {t: store.read(t).count() for t in jobs.STAR_ORDER} == before
+
+
+def test_second_append_keeps_staging_and_rejects(spark, sf0001, scratch_dir):
+    args = (tables.log_lines(spark, sf0001), tables.log_json_paths(spark, sf0001), tables.song_files(spark, sf0001), scratch_dir)
+    first = {r["table_name"]: r["n_rows"] for r in jobs.json_to_star(spark, *args, mode="append").collect()}
+    second = {r["table_name"]: r["n_rows"] for r in jobs.json_to_star(spark, *args, mode="append").collect()}
+    assert second == {name: 2 * n for name, n in first.items()}
+
+
+def test_a_day_without_plays_is_emptied(spark, sf001, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    log = tables.listen_log(spark, sf001)
+    songs = star.staging_songs_from_catalog(tables.song_catalog(spark, sf001))
+    assert jobs.incremental_load(spark, store, log, songs, "2018-11-15").count() > 0
+    assert jobs.incremental_load(spark, store, log.where("page <> 'NextSong'"), songs, "2018-11-15").count() == 0
+    assert jobs.incremental_load(spark, store, log.limit(0), songs, "2019-05-01").count() == 0

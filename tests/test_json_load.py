@@ -129,3 +129,14 @@ def test_large_log_file_numbers_lines_exactly(spark, scratch_dir):
     got = got.sort_values("line_no")
     assert list(got["line_no"]) == list(range(1, len(lines) + 1))
     assert list(got["line"]) == lines
+
+
+def test_only_valid_json_is_loaded(spark, sf0001):
+    # Deliberately broken lines, made up for this test.
+    lines = ['{"song": "a\tb"}', "{'song': 'a'}", '{"song": "a"}]', '{"song": "a"} x', '\t{"song": "a"}', '\n {"song": "a"}\n', '{"song": "a"}{"song": "b"}']
+    want = ["invalid_json"] * 4 + [None, None, "several_values"]
+    rows = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_key string, line_no int, line string")
+    got = J.parse_event_lines(rows, _mapping(spark, sf0001)).orderBy("line_no").collect()
+    assert [r["reason"] for r in got] == want
+    files = spark.createDataFrame([(str(i), line) for i, line in enumerate(lines)], "file_key string, body string")
+    assert [r["reason"] for r in J.parse_song_files(files).orderBy("file_key").collect()] == want

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from encore.plans import sessions, star, users
 from encore.sources import tables
+from encore.sources.store import TableStore
 from encore.streaming import jobs as SJ
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -142,7 +143,6 @@ def test_late_quarantine_splits_rows(spark, sf001):
 
 
 def test_upsert_compaction_keeps_latest_rows(spark, scratch_dir):
-    from encore.sources.store import TableStore
     from encore.streaming.sinks import UpsertTable
     table = UpsertTable(TableStore(spark, scratch_dir + "/u"), "t", ["k"], compact_every=3)
 
@@ -160,25 +160,49 @@ def test_upsert_compaction_keeps_latest_rows(spark, scratch_dir):
 
 
 def test_late_events_are_quarantined_by_watermark(spark, sf001, scratch_dir):
-    import pandas as pd
-    from encore.sources.store import TableStore
-    folder, parts = _landing(spark, sf001, scratch_dir, 4)
+    SJ.quarantine_late(spark, os.path.join(sf001, "listen_log.parquet"), scratch_dir)
+    store, columns = TableStore(spark, scratch_dir), ["log_key", "userId", "ts", "itemInSession"]
+    log = tables.listen_log(spark, sf001).toPandas()
+    seen = log.groupby("log_key")["ts"].max().sort_index().cummax().shift()
+    limit = log["log_key"].map(seen) - 86_400_000
+    ok = log["ts"].notna() & ~(log["ts"] < limit)
+    assert 0 < (~ok & log["ts"].notna()).sum()
+    assert_same_rows(store.read("events").select(*columns).toPandas(), log[ok][columns].reset_index(drop=True))
+    assert_same_rows(store.read("late_events").select(*columns).toPandas(), log[~ok][columns].reset_index(drop=True))
+
+
+def test_first_arrivals_do_not_depend_on_file_times(spark, scratch_dir):
+    folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    os.makedirs(folder)
+
+    def land(name, seconds, keys):
+        path = os.path.join(scratch_dir, name)
+        spark.createDataFrame([(k, name) for k in keys], "k string, file string").coalesce(1).write.parquet(path)
+        part = next(f for f in os.listdir(path) if f.endswith(".parquet"))
+        os.link(os.path.join(path, part), os.path.join(folder, f"{name}.parquet"))
+        os.utime(os.path.join(folder, f"{name}.parquet"), (seconds, seconds))
+
+    def run():
+        return sorted(map(tuple, SJ.first_arrivals(spark, SJ.stream_table(spark, folder), ["k"], ["k", "file"], out, "t").collect()),
+                      key=str)
+
+    land("a", 5000, ["x", "y", None])
+    land("b", 5000, ["y", "z"])
+    assert dict(run()) == {None: "a", "x": "a", "y": "a", "z": "b"}
+    land("c", 5000, ["z", "u", None])
+    land("d", 1000, ["v", "x"])
+    rows = run()
+    assert sorted(str(k) for k, _ in rows) == ["None", "u", "v", "x", "y", "z"]
+    assert dict(rows)["v"] == "d" and dict(rows)["x"] == "a" and dict(rows)["u"] == "c"
+
+
+def test_late_events_are_the_same_for_one_file_and_many(spark, sf001, scratch_dir):
+    folder, parts = _landing(spark, sf001, scratch_dir, 3)
     for i, part in enumerate(parts):
         _land(folder, part, i)
-    out = os.path.join(scratch_dir, "late")
-    passed = SJ.quarantine_late(spark, folder, out, delay_ms=86_400_000).toPandas()
-    late = TableStore(spark, out).read("late_events").toPandas()
-    frames = [spark.read.parquet(p).toPandas() for p in parts]
-    want_pass, want_late, seen = [], [], None
-    for frame in frames:
-        ok = frame["ts"].notna()
-        if seen is not None:
-            ok &= frame["ts"] >= seen - 86_400_000
-        want_pass.append(frame[ok])
-        want_late.append(frame[~ok])
-        top = frame["ts"].max()
-        seen = top if seen is None else max(seen, top)
-    cols = list(frames[0].columns)
-    assert_same_rows(passed[cols], pd.concat(want_pass)[cols].reset_index(drop=True))
-    assert_same_rows(late[cols], pd.concat(want_late)[cols].reset_index(drop=True))
-    assert len(late) > 0
+    columns = ["log_key", "userId", "ts", "itemInSession"]
+    one = SJ.quarantine_late(spark, os.path.join(sf001, "listen_log.parquet"), scratch_dir + "/one").select(*columns)
+    many = SJ.quarantine_late(spark, folder, scratch_dir + "/many").select(*columns)
+    assert_same_rows(one.toPandas(), many.toPandas())
+    late = TableStore(spark, scratch_dir + "/one").read("late_events")
+    assert late.where("reason = 'late'").count() > 0
