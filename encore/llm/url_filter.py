@@ -11,9 +11,9 @@ The two files go to the executors with Spark's file distribution and are
 memory-mapped there, so the workers of a machine share one copy.
 """
 
-import hashlib
 import os
 import tempfile
+import uuid
 from collections.abc import Iterable
 
 import numpy as np
@@ -110,7 +110,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], blocked_hosts
     by_action["listed"] = sorted(set(blocked_hosts))
     if (n := sum(map(len, by_action.values()))) > MAX_RULES:
         raise ValueError(f"{n} rules; the limit is {MAX_RULES}")
-    name = "url-rules-" + hashlib.sha256(repr(by_action).encode()).hexdigest()[:16]
+    name = f"url-rules-{uuid.uuid4().hex}"  # a session takes each file name once
     spark = pages.sparkSession
     files = {}
     folder = tempfile.mkdtemp(prefix="encore-url-rules-")
