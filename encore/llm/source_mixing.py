@@ -15,6 +15,7 @@ one row per source, and texts never have to be sorted.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+BROADCAST_SOURCES = 50_000  # some megabytes
 CELLS = 1 << 10  # pieces of a source's shuffled order that are summed apart
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -99,8 +100,10 @@ def plan_mix(sizes: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), budget: int |
     if budget is None:
         budget = sources.agg(F.sum("words")).first()[0] or 0
     cuts = source_cuts(sizes, sources.select("source_key", "words", "weight"), budget, max_copies)
-    return (targets(sources, budget, max_copies).join(cuts, "source_key", "left")
-            .select("source_key", "words", "target", "passes", "last"))
+    plan = (targets(sources, budget, max_copies).join(cuts, "source_key", "left")
+            .select("source_key", "words", "target", "passes", "last").checkpoint())
+    # Sent to all tasks while it is small, so that documents need not be dealt by source.
+    return F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
 
 
 def copies_taken() -> Column:
