@@ -97,5 +97,5 @@ def test_golden_append_twice(spark, raw):
     store = TableStore(spark, out)
     fact = store.read("songplays")
     assert fact.count() == 2 * 9  # new plays match the new load only
-    assert fact.select("songplay_id").distinct().count() == 45
+    assert fact.select("songplay_id").distinct().count() == 18
     assert store.read("users").count() == 10
