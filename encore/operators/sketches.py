@@ -43,7 +43,8 @@ def heavy_hitters(df: DataFrame, keys: list, k: int) -> DataFrame:
             yield frame[keys + ["n_est"]]
 
     partial = df.select(*keys).mapInPandas(summarize, out_schema)
-    merged = partial.groupBy(*keys).agg(F.sum("n_est").alias("n_est"))
+    # Read twice below; at most k rows per partition of the input.
+    merged = partial.groupBy(*keys).agg(F.sum("n_est").alias("n_est")).checkpoint()
     ranked = merged.orderBy(F.col("n_est").desc()).limit(k + 1).agg(
         F.count(F.lit(1)).alias("n"), F.min("n_est").alias("cut")).first()
     cut = ranked["cut"] if ranked["n"] == k + 1 else 0

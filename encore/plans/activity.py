@@ -9,9 +9,11 @@ from the epoch-millisecond ``ts`` as UTC, independent of the session zone.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.functions.text import parse_int
 from encore.functions.timeparts import (epoch_ms_to_timestamp, month_start,
                                         utc_date, weekday_sunday0)
 from encore.plans import sqlparts as Q
+from encore.plans.sessions import distinct_events
 from encore.sources import tables
 
 def _play():
@@ -249,6 +251,27 @@ def top_artists_by_listeners(spark: SparkSession, data_dir: str, k: int = 50) ->
                       "artist", "n_listeners", "n_plays")
 
 
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each paying listener's month divided among the artists they played, as
+    the basis for paying artists.
+
+    Every listener has one unit a month, split in proportion to their plays.
+    An event that was delivered again pays nobody twice.
+    """
+    plays = distinct_events(_log(spark, data_dir).where(
+        _play() & (F.col("level") == "paid") & F.col("ts").isNotNull() & F.col("artist").isNotNull()))
+    parts = (plays.select(month_start("ts").alias("month"), parse_int("userId").alias("user_id"), "artist")
+             .where(F.col("user_id").isNotNull())
+             .groupBy("month", "user_id", "artist").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    listeners = parts.groupBy("month", "user_id").agg(F.sum("n").alias("n_month"))
+    months = listeners.groupBy("month").agg(F.count(F.lit(1)).alias("month_units"))
+    artists = (parts.join(listeners, ["month", "user_id"]).groupBy("month", "artist")
+               .agg(F.count(F.lit(1)).alias("n_listeners"), F.sum("n").alias("n_plays"),
+                    F.sum(F.col("n") / F.col("n_month")).alias("units")))
+    return artists.join(months, "month").select(
+        "month", "artist", "n_listeners", "n_plays", "units", (F.col("units") / F.col("month_units")).alias("share"))
+
+
 # -- expected results as DuckDB SQL -------------------------------------------
 DAILY_ACTIVE_USERS_SQL = f"""
 SELECT {Q.TS_DATE} AS day, count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS n_users,
@@ -394,3 +417,14 @@ ranked AS (
   SELECT CAST(row_number() OVER (ORDER BY n_listeners DESC, n_plays DESC, artist) AS INTEGER) AS rank,
          artist, n_listeners, n_plays FROM per_artist)
 SELECT * FROM ranked WHERE rank <= 50"""
+
+ARTIST_PAYOUT_SHARES_SQL = f"""
+WITH events AS (SELECT DISTINCT * EXCLUDE (log_key) FROM listen_log),
+plays AS (
+  SELECT CAST(date_trunc('month', {Q.TS_MILLIS}) AS DATE) AS month, {Q.USER_ID} AS user_id, artist
+  FROM events WHERE page = 'NextSong' AND level = 'paid' AND ts IS NOT NULL AND artist IS NOT NULL),
+weighed AS (
+  SELECT *, 1 / count(*) OVER (PARTITION BY month, user_id) AS unit FROM plays WHERE user_id IS NOT NULL)
+SELECT month, artist, count(DISTINCT user_id) AS n_listeners, count(*) AS n_plays, sum(unit) AS units,
+       sum(unit) / (SELECT count(DISTINCT user_id) FROM weighed m WHERE m.month = w.month) AS share
+FROM weighed w GROUP BY 1, 2"""

@@ -7,6 +7,7 @@ loaded from the output folder, so scoring always uses the stored model.
 """
 
 import datetime
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -118,34 +119,33 @@ def play_matrix(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     plays = log.where((F.col("page") == "NextSong") & F.col("song").isNotNull()
                       & F.col("artist").isNotNull()).withColumn("user_id", parse_int("userId")) \
         .where(F.col("user_id").isNotNull())
-    pairs = plays.select("song", "artist").distinct()
-    items = with_dense_ids(pairs, "item", ["song", "artist"], F.substring("song", 1, 1))
+    # Numbered in hash order, so that every bucket gets an even share of the songs.
+    pairs = plays.select("song", "artist").distinct().withColumn("hash", F.xxhash64("song", "artist")).checkpoint()
+    items = with_dense_ids(pairs, "item", ["hash", "song", "artist"], F.shiftright("hash", 48)).drop("hash")
     counts = (plays.groupBy("user_id", "song", "artist").agg(F.count(F.lit(1)).alias("plays"))
               .join(items, ["song", "artist"]).select("user_id", F.col("item").cast("int"), "plays"))
     return counts, items
 
 
-def recommend(counts: DataFrame, items: DataFrame, k: int = 10, heavy_quantile: float = 0.95,
-              seed: int = 7) -> DataFrame:
+def recommend(counts: DataFrame, items: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     """Top ``k`` unplayed songs per user from implicit-feedback ALS.
 
     ALS ranks all songs, played ones included.  Asking each user for
     ``k + (songs they played)`` candidates leaves at least ``k`` unplayed
-    ones; users are asked in two groups (typical and heavy listeners) so the
-    many typical users are not asked for a heavy listener's count.
+    ones.  Users are asked in groups whose counts double from one to the next,
+    so nobody is asked for more than twice the candidates they need, and all
+    candidates together grow with the (user, song) pairs played.
     """
     model = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True,
                 rank=16, maxIter=10, regParam=0.05, alpha=10.0, seed=seed,
                 coldStartStrategy="drop").fit(counts)
     played = counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_played"))
-    limit = played.approxQuantile("n_played", [heavy_quantile], 0.001)[0]
-    biggest = played.agg(F.max("n_played")).first()[0]
+    asked = played.select("user_id", F.ceil(F.log2(F.col("n_played") + k)).cast("int").alias("doublings")).checkpoint()
     n_items = items.count()
-    typical = played.where(F.col("n_played") <= limit).select("user_id")
-    heavy = played.where(F.col("n_played") > limit).select("user_id")
-    recs = model.recommendForUserSubset(typical, int(min(n_items, k + limit)))
-    if heavy.limit(1).count():
-        recs = recs.unionByName(model.recommendForUserSubset(heavy, int(min(n_items, k + biggest))))
+    groups = [row[0] for row in asked.select("doublings").distinct().collect()]  # at most 63
+    recs = reduce(DataFrame.unionByName, [
+        model.recommendForUserSubset(asked.where(F.col("doublings") == n).select("user_id"), min(n_items, 2 ** n))
+        for n in sorted(groups)])
     cand = recs.select("user_id", F.explode("recommendations").alias("r")).select(
         "user_id", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
     unplayed = cand.join(counts.select("user_id", "item"), ["user_id", "item"], "left_anti")

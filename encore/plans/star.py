@@ -225,12 +225,19 @@ def users_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mobile_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct user agents of fact rows containing 'mobile' in any case."""
+    """Distinct user agents of fact rows containing 'mobile' in any case.
+
+    An agent needs only one play that the fact build matches, so the distinct
+    (agent, song, artist) rows are looked up and no match is built.
+    """
     staging = _songs_staging(spark, data_dir)
-    matched = match_plays(_events(spark, data_dir), songs_dimension(staging),
-                          artists_dimension(staging))
-    return (matched.where(F.col("start_time").isNotNull())
-            .where(F.col("user_agent").ilike("%mobile%"))
+    titles = staging.where(F.col("song_id").isNotNull()).select(F.col("title").alias("song"))
+    names = staging.where(F.col("artist_id").isNotNull()).select(F.col("artist_name").alias("artist"))
+    return (_events(spark, data_dir)
+            .where((F.col("page") == "NextSong") & F.col("user_id").isNotNull() & F.col("ts").isNotNull()
+                   & F.col("user_agent").ilike("%mobile%"))
+            .select("user_agent", "song", "artist").distinct()
+            .join(titles, "song", "left_semi").join(names, "artist", "left_semi")
             .select("user_agent").distinct())
 
 

@@ -20,6 +20,7 @@ CASES = [
     (A.top_artists_by_listeners, A.TOP_ARTISTS_BY_LISTENERS_SQL),
     (A.user_day_snapshot, A.USER_DAY_SNAPSHOT_SQL),
     (A.upgrade_funnel, A.UPGRADE_FUNNEL_SQL),
+    (A.artist_payout_shares, A.ARTIST_PAYOUT_SHARES_SQL),
 ]
 
 

@@ -14,6 +14,8 @@ CASES = [
     (S.session_length_percentiles, S.SESSION_LENGTH_PERCENTILES_SQL),
     (S.song_transitions, S.SONG_TRANSITIONS_SQL),
     (S.feedback_by_song, S.FEEDBACK_BY_SONG_SQL),
+    (S.session_funnel_by_level, S.SESSION_FUNNEL_BY_LEVEL_SQL),
+    (S.concurrent_sessions, S.CONCURRENT_SESSIONS_SQL),
 ]
 
 
