@@ -178,8 +178,10 @@ def has_letter(column: pa.Array) -> np.ndarray:
 
 def train(docs: DataFrame, rows: int = TRAIN_ROWS) -> ByteGru:
     """Train on at most ``rows`` documents with a text and a language, chosen by a hash of their id."""
-    got = (docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-           .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).toArrow())
+    labelled = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang", F.xxhash64("doc_id").alias("hash"))
+    # The greatest hash that is needed is found first, so that only the texts chosen leave their partitions.
+    last = labelled.select("hash").orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
+    got = labelled.where(F.col("hash") <= F.lit(last)).orderBy("hash", "doc_id", "text").limit(rows).toArrow()
     texts = pa.concat_arrays([c.cast(pa.string()) for c in got.column("text").chunks] or [pa.array([], pa.string())])
     return fit(texts, got.column("lang").to_pylist())
 
