@@ -46,17 +46,24 @@ def bucket_keys(vectors: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _usable(batches):
-    """(vec_id, label, digest, vector, keys) of the vectors that can have links; ``vector`` is their numbers as bytes."""
+def _hashed(batches):
+    """(vec_id, label, digest, vector, keys) of every row; ``vector`` is its numbers as bytes.
+
+    The last three are null for rows that can have no links."""
     for batch in batches:
-        column = batch.column("embedding")
-        rows = [(i, np.array(v, np.float64)) for i, v in enumerate(column.to_pylist()) if v]
+        ids, labels = batch.column("vec_id"), batch.column("label").cast(pa.int64())
+        rows = [(i, np.array(v, np.float64)) for i, v in enumerate(batch.column("embedding").to_pylist())
+                if v and None not in v and ids[i].is_valid and labels[i].is_valid]
         rows = [(i, v) for i, v in rows if np.isfinite(v).all() and v.any()]
+        rest = pa.array(np.setdiff1d(np.arange(len(ids)), [i for i, _ in rows]).astype(np.int64))
+        yield pa.RecordBatch.from_pydict({
+            "vec_id": ids.take(rest), "label": labels.take(rest), "digest": pa.nulls(len(rest), pa.binary()),
+            "vector": pa.nulls(len(rest), pa.binary()), "keys": pa.nulls(len(rest), pa.list_(pa.int64()))})
         for size in sorted({len(v) for _, v in rows}):
             at = pa.array([i for i, v in rows if len(v) == size])
             vectors = np.stack([v for _, v in rows if len(v) == size])
             yield pa.RecordBatch.from_pydict({
-                "vec_id": batch.column("vec_id").take(at), "label": batch.column("label").take(at).cast(pa.int64()),
+                "vec_id": ids.take(at), "label": labels.take(at),
                 "digest": pa.array([hashlib.blake2b(v.tobytes(), digest_size=16).digest() for v in vectors], pa.binary()),
                 "vector": pa.array([v.tobytes() for v in vectors], pa.binary()),
                 "keys": pa.array(list(bucket_keys(vectors)), pa.list_(pa.int64()))})
@@ -99,9 +106,9 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     is null, empty or zero, that holds a null, infinite or undefined number, or
     that has no label or vec_id has no links and stands alone.
     """
-    vectors = vectors.select("vec_id", "embedding", "label")
-    rows = (vectors.where("vec_id is not null and label is not null and embedding is not null and not exists(embedding, x -> x is null)")
-            .mapInArrow(_usable, "vec_id long, label long, digest binary, vector binary, keys array<long>").checkpoint())
+    every = (vectors.select("vec_id", "embedding", "label")
+             .mapInArrow(_hashed, "vec_id long, label long, digest binary, vector binary, keys array<long>").checkpoint())
+    rows = every.where("digest is not null")
     distinct = (rows.groupBy("label", "digest")
                 .agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"), F.first("vector").alias("vector"), F.first("keys").alias("keys"))
                 .withColumn("node", F.monotonically_increasing_id()).checkpoint())
@@ -116,9 +123,7 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     least = parts.groupBy("root").agg(F.min("least").alias("component_id"))
     known = (parts.join(least, "root").select("label", "digest", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     known = rows.select("vec_id", "label", "digest").join(known, ["label", "digest"]).select("vec_id", "n_links", "component_id")
-    # Every vec_id that is left has no usable vector.
-    rest = vectors.join(known.select("vec_id").distinct(), "vec_id", "left_anti").select(
-        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    rest = every.where("digest is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return known.unionByName(rest).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 

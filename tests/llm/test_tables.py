@@ -31,6 +31,13 @@ def test_vector_links_match_all_pairs(spark):
         assert (r["n_links"], r["component_id"], r["kept"]) == (len(links[i]), min(reached), i == min(reached))
 
 
+def test_every_vector_row_stays(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, None, 0), (1, [0.0, 0.0], 0), (2, [1.0, 0.0], 0), (None, [1.0, 0.0], 0), (None, None, None)]
+    got = vector_dups.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted(tuple(-1 if v is None else v for v in r) for r in got.collect()) == [
+        (-1, 0, -1, True), (-1, 0, -1, True), (1, 0, 1, True), (1, 0, 1, True), (1, 1, 1, True), (2, 1, 1, False)]
+
+
 def test_smallest_capacity():
     sizes = [5, 1, 9, 2, 2, 7, 3]
     cuts = [0, *sharding.smallest_capacity_cuts(sizes, 3), len(sizes)]
