@@ -1,39 +1,32 @@
 """Dense, repeatable surrogate keys without a single-task global sort.
 
-A global ``row_number()`` sends every row to one task.  Instead rows are
-numbered within buckets of a coarse leading order column (for the fact, the
-minute of ``start_time``), and each bucket is shifted by the running total of
-the sizes of earlier buckets.  The bucket-size table has one row per bucket,
-so its size is bounded by the time span, not by the data volume.
+The rows are range-partitioned and sorted once and materialized.  A row's id
+is then its position in its partition plus the sizes of the partitions before,
+which is one number per partition.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_POSITION_BITS = 33  # of monotonically_increasing_id; the partition number stands above them
 
 
-def with_dense_ids(df: DataFrame, id_col: str, order_cols: list, bucket,
-                   start: int = 0) -> DataFrame:
+def with_dense_ids(df: DataFrame, id_col: str, order_cols: list, start: int = 0) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start, start+1, ...`` in the order of
     ``order_cols`` (ascending, nulls first).
 
-    ``bucket`` must be a non-null column expression monotone in the first
-    order column (e.g. its truncation to the minute).  Tied rows are identical in all order
-    columns, so the result is the same under any partitioning.  The input is
-    read twice; materialize it first when it is expensive.
+    If ``order_cols`` are all columns, tied rows are identical and the result
+    is the same under any partitioning.  The result is range-partitioned and
+    sorted by id, so it can be written as it is.  Choosing the ranges reads the
+    input an extra time; materialize it first when it is expensive.
     """
-    bucket_col = "__bucket"
-    keyed = df.withColumn(bucket_col, bucket)
-    order = [F.col(c).asc_nulls_first() for c in order_cols]
-    numbered = keyed.withColumn(
-        "__rn", F.row_number().over(Window.partitionBy(bucket_col).orderBy(*order)))
-    # Sizes come from the numbered rows, already partitioned by bucket, so the
-    # input is shuffled once and read once.
-    sizes = numbered.groupBy(bucket_col).agg(F.max("__rn").alias("__n"))
-    before = Window.orderBy(F.col(bucket_col).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        bucket_col, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    joined = numbered.join(offsets, bucket_col, "inner")
-    ids = (F.lit(start).cast("long") + F.col("__offset") + F.col("__rn") - 1).alias(id_col)
-    return joined.select(ids, *[F.col(c) for c in df.columns])
+    place = "__place"
+    rows = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+            .withColumn(place, F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright(place, _POSITION_BITS)
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+               .select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")))
+    position = F.col(place).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return (rows.join(F.broadcast(offsets), part == F.col("__part"))  # one row per partition
+            .select((F.lit(start).cast("long") + F.col("__offset") + position).alias(id_col), *df.columns))

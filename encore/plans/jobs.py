@@ -26,7 +26,7 @@ from encore.sources import json_load, tables
 from encore.sources.store import TableStore
 
 STAR_ORDER = ["users", "songs", "artists", "time", "songplays"]
-SORT_KEYS = {"songs": ["year", "song_id"], "songplays": ["songplay_id"]}
+SORT_KEYS = {"songs": ["year", "song_id"]}  # numbering leaves songplays in order
 _TYPE_NAMES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
                "double": T.DoubleType()}
 
@@ -64,6 +64,11 @@ def _show(store: TableStore, pending: dict, mode: str) -> None:
         (store.add if mode == "append" else store.publish)(name, path)
 
 
+def load_staging(store: TableStore, lines: DataFrame, paths: DataFrame, files: DataFrame, mode: str) -> None:
+    """Load a delivery of raw lines and song files into the staging and reject tables."""
+    _show(store, stage_events(store, lines, paths) | stage_songs(store, files), mode)
+
+
 def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw event lines typed into staging_events; bad lines quarantined."""
     store = TableStore(spark, fresh_location(spark, "staging_events"))
@@ -319,7 +324,7 @@ def incremental_load(spark: SparkSession, store: TableStore, events: DataFrame,
     Every load day is a table of its own, so its new rows are written aside
     and take the place of the old ones in one step, also if there are none."""
     name = f"songplays_daily/load_day={day}"
-    store.overwrite(name, load_day_fact(events, songs_staging, day), sort_by=["songplay_id"])
+    store.overwrite(name, load_day_fact(events, songs_staging, day))
     return store.read(name)
 
 

@@ -119,9 +119,7 @@ def play_matrix(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     plays = log.where((F.col("page") == "NextSong") & F.col("song").isNotNull()
                       & F.col("artist").isNotNull()).withColumn("user_id", parse_int("userId")) \
         .where(F.col("user_id").isNotNull())
-    # Numbered in hash order, so that every bucket gets an even share of the songs.
-    pairs = plays.select("song", "artist").distinct().withColumn("hash", F.xxhash64("song", "artist")).checkpoint()
-    items = with_dense_ids(pairs, "item", ["hash", "song", "artist"], F.shiftright("hash", 48)).drop("hash")
+    items = with_dense_ids(plays.select("song", "artist").distinct().checkpoint(), "item", ["song", "artist"])
     counts = (plays.groupBy("user_id", "song", "artist").agg(F.count(F.lit(1)).alias("plays"))
               .join(items, ["song", "artist"]).select("user_id", F.col("item").cast("int"), "plays"))
     return counts, items

@@ -129,11 +129,7 @@ def match_plays(staging_events: DataFrame, songs: DataFrame, artists: DataFrame,
 
 def number_songplays(matched: DataFrame, start: int = 0) -> DataFrame:
     """Give matched plays dense ids ``start ..`` in a repeatable order."""
-    # Rows without a start_time (kept only by constraint reports) share a
-    # bucket that sorts before every minute, as NULL sorts first.
-    minute = F.coalesce(F.expr("start_time - make_dt_interval(0, 0, 0, second(start_time))"),
-                        F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'"))
-    return with_dense_ids(matched.select(*FACT_ORDER), "songplay_id", FACT_ORDER, minute, start=start)
+    return with_dense_ids(matched.select(*FACT_ORDER), "songplay_id", FACT_ORDER, start=start)
 
 
 def songplays_fact(matched: DataFrame, start: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -191,7 +187,7 @@ def build_fact(spark: SparkSession, data_dir: str, strict: bool = False) -> tupl
     fact, rejected = songplays_fact(matched)
     store = TableStore(spark, fresh_location(spark, "songplays"))
     store.overwrite("songplays_rejects", rejected)
-    store.overwrite("songplays", fact, sort_by=["songplay_id"])
+    store.overwrite("songplays", fact)  # numbering leaves it in order
     return store
 
 

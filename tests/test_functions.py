@@ -38,7 +38,7 @@ def test_epoch_seconds_and_calendar_parts_ignore_session_zone(spark):
 def test_dense_ids_any_partitioning(spark):
     from encore.operators.keys import with_dense_ids
     df = spark.createDataFrame([(i % 7, i % 3) for i in range(500)], "a int, b int").repartition(13)
-    got = with_dense_ids(df, "id", ["a", "b"], F.col("a")).toPandas().sort_values("id")
+    got = with_dense_ids(df, "id", ["a", "b"]).toPandas().sort_values("id")
     assert list(got["id"]) == list(range(500))
     assert list(zip(got["a"], got["b"])) == sorted(zip(got["a"], got["b"]))
 

@@ -47,7 +47,7 @@ def test_parse_int_matches_python(spark, texts):
        st.integers(1, 9))
 def test_dense_ids_follow_the_order(spark, rows, parts):
     df = spark.createDataFrame(rows, "a int, b int").repartition(parts)
-    got = with_dense_ids(df, "id", ["a", "b"], F.col("a"), start=10).collect()
+    got = with_dense_ids(df, "id", ["a", "b"], start=10).collect()
     ids = sorted(r["id"] for r in got)
     assert ids == list(range(10, 10 + len(rows)))
     by_id = [(r["a"], r["b"]) for r in sorted(got, key=lambda r: r["id"])]
