@@ -56,6 +56,27 @@ def test_shards(spark):
     assert sharding.number_shards(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+@pytest.mark.parametrize("part", [0.02, 0.06, 0.08, 0.15, 1 / 3, 0.97])
+def test_a_large_group_leaves_the_other_shards_equal(part):
+    sizes = np.random.default_rng(2).integers(50, 150, sharding.RANGES).tolist()
+    sizes[20_000] = round(sum(sizes) * part / (1 - part))
+    cuts, apart = sharding.place_ranges(sizes, 16)
+    shard = np.searchsorted(cuts, np.arange(len(sizes)), side="right")
+    shard[list(apart)] = list(apart.values())
+    held = np.sort(np.bincount(shard, sizes, minlength=16))
+    assert held[-1] == pytest.approx(max(sizes[20_000], sum(sizes) / 16), rel=0.01)
+    assert held[0] == pytest.approx(held[-2], rel=0.01)
+
+
+def test_shards_are_equal_beside_a_third_of_equal_texts(spark):
+    rows = [(i, "same text " * 5 if i % 3 == 0 else f"text {i:05} " + "x" * 39) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held = sorted(r["sum(size)"] for r in sharding.number_shards(docs, 16).groupBy("shard").sum("size").collect())
+    assert len(held) == 16 and held[-1] == 2000 * 51
+    assert held[-2] - held[0] <= 0.05 * held[0]
+    assert sharding.with_shards(docs, 16).select("shard").distinct().count() == 16
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 7), None if i % 5 == 0 else f"s{i % 4}", None, None) for i in range(4000)]
     rows += [(9000, None, "empty", None, None), (9001, "", "s1", None, None)]
