@@ -1,12 +1,12 @@
-"""Near-duplicate texts by MinHash signatures in an LSH forest.
+"""Near-duplicate texts by MinHash signatures, grouped by prefixes of two lengths.
 
 A text's set are its distinct runs of words (shingles).  The share of equal
-MinHash values of two texts estimates how much their sets overlap.  The forest
-keeps the signatures in several sorted orders, each of which starts with other
-values.  Texts with a long common prefix in an order are neighbours there.  A
-region of an order, all texts with the same prefix, is compared as a whole; if
-it is crowded, its texts go on to longer prefixes in more orders, so that
-prefixes are as long as each region needs and close texts still meet.
+MinHash values of two texts estimates how much their sets overlap.  An order
+is a choice of which values come first.  Texts whose first values in an order
+are equal form a region, which is found by a hash of these values and compared
+as a whole; nothing is sorted.  If a region is crowded, its texts are also
+grouped by longer prefixes in more orders, so that close texts still meet in
+smaller regions.
 
 Neighbours whose signatures agree well enough form clusters.  Only texts in
 clusters are read again, and their full sets decide which of them are linked.
