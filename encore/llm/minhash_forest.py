@@ -24,8 +24,8 @@ from encore.llm.words import mix, split_words, text_bytes, window_hashes
 
 HASHES = 128
 #: Prefix length and number of orders, first for all texts, then for those in crowded regions.  Two texts with a
-#: similarity of 0.8 meet in at least one order with a probability over 0.999 at either depth.
-DEPTHS = ((5, 20), (10, 64))
+#: similarity of 0.8 meet in at least one order with a probability over 0.999 at either depth, although orders share values.
+DEPTHS = ((5, 20), (8, 64))
 SLACK = 0.13  # how far an estimate may fall below the similarity; over four standard deviations
 _SEEDS = np.random.default_rng(17).integers(0, 2**32, (2, HASHES), dtype=np.uint64).astype(np.uint32)
 
@@ -78,11 +78,16 @@ def _set_id(values: np.ndarray) -> bytes:
     return np.array([values.sum(), mix(values).sum()], np.uint64).tobytes()
 
 
-def _regions(sets: DataFrame, depth: int, orders: int) -> DataFrame:
-    """(node, group): the region of every signature in each order."""
+def first_places(depth: int, orders: int) -> np.ndarray:
+    """(order, place) which values of a signature come first in each order."""
     random = np.random.default_rng([depth, orders])
     places = np.concatenate([random.permutation(HASHES) for _ in range(-(-depth * orders // HASHES) + 1)])
-    places = np.stack([places[i * depth:(i + 1) * depth] for i in range(orders)])
+    return np.stack([places[i * depth:(i + 1) * depth] for i in range(orders)])
+
+
+def _regions(sets: DataFrame, depth: int, orders: int) -> DataFrame:
+    """(node, group): the region of every signature in each order."""
+    places = first_places(depth, orders)
 
     def keys(batches):
         for batch in batches:

@@ -141,6 +141,15 @@ def test_near_duplicates_match_all_pairs(spark, docs, limit):
             assert r["kept"] == (r["doc_id"] == r["component_id"])
 
 
+@pytest.mark.parametrize("depth, orders", minhash_forest.DEPTHS)
+def test_similar_signatures_meet_in_an_order(depth, orders):
+    equal = np.random.default_rng(1).random((100_000, minhash_forest.HASHES)) < 0.8
+    met = np.zeros(len(equal), bool)
+    for places in minhash_forest.first_places(depth, orders):
+        met |= equal[:, places].all(axis=1)
+    assert met.mean() > 0.999
+
+
 def test_pieces_equal_the_library(docs, corpus):
     file = os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL_FILE)
     library = sentencepiece.SentencePieceProcessor(model_file=file)
