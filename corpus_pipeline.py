@@ -30,10 +30,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and all that have no doc_id.  Of rows that share a doc_id one stays."""
-    docs = docs.select(*COLUMNS)
-    kept = minhash_forest.near_texts(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    """Keep one document of each group of near duplicates, the one with the smallest doc_id.
+
+    Only texts are compared: doc_ids can be repeated or null."""
+    path = fresh_location(spark, "document-rows")
+    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key")).write.parquet(path)  # keys stay the same from here on
+    rows = spark.read.parquet(path)
+    groups = (minhash_forest.near_texts(rows.select(F.col("row_key").alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("row_key"), "component_id"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("least")
+    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(least).select("least.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(*COLUMNS)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -110,6 +110,15 @@ def test_urls(spark):
         10: ("m.free-bets.example.com", "/fr/1", "com/fr/", "allow"), 11: ("x.net\n", "/org/", None, "allow")}
 
 
+def test_near_duplicates_are_told_apart_by_row(spark, data_root):
+    # Made-up texts; ids are repeated or missing.
+    first, second, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(2, first), (1, first), (2, second), (None, third), (None, third), (None, first), (5, None), (5, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.one_of_each(spark, docs, data_root).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == [(0, third), (1, first), (2, second), (5, ""), (5, "")]
+
+
 def test_pipeline_stages(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
