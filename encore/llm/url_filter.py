@@ -33,15 +33,20 @@ SECTION_RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
-#: Sites that are blocked where no section rule fits: advertising, gambling, pills, link farms, adult content.
+#: Names a text file, or a folder of them, with one host to block on each line.
+BLOCKED_HOSTS_CONF = "spark.encore.blockedHosts"
+#: Examples of advertising, gambling, pills, link farms and adult content, blocked if the session names no list.
 BLOCKED_HOSTS = tuple(f"{site}.example.{top}" for top in ("com", "net", "org")
                       for site in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"))
 
 
+def _lower(host: Column) -> Column:
+    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def url_host(url: Column) -> Column:
     """What stands between the first ``://`` and the path, with A-Z in lower case; empty if there is none."""
-    host = F.regexp_extract(url, "^(?s:.*?)://([^/?#]*)", 1)
-    return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
+    return F.coalesce(_lower(F.regexp_extract(url, "^(?s:.*?)://([^/?#]*)", 1)), F.lit(""))
 
 
 def url_path(url: Column) -> Column:
@@ -142,6 +147,15 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], blocked_hosts
     return parts.mapInPandas(judge, "page_id long, host string, path string, rule string, verdict string")
 
 
+def blocked_hosts(spark: SparkSession) -> Iterable[str]:
+    """The hosts in the list that the session names, else BLOCKED_HOSTS."""
+    path = spark.conf.get(BLOCKED_HOSTS_CONF, None)
+    if not path:
+        return BLOCKED_HOSTS
+    hosts = spark.read.text(path).select(_lower(F.regexp_replace("value", r"\s", "")).alias("host")).where("host != ''").distinct()
+    return (row["host"] for row in hosts.limit(MAX_RULES + 1).toLocalIterator())  # one too many is refused later
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is allowed, by the section rules and the list of blocked hosts."""
-    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), SECTION_RULES, BLOCKED_HOSTS)
+    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), SECTION_RULES, blocked_hosts(spark))

@@ -110,6 +110,24 @@ def test_urls(spark):
         10: ("m.free-bets.example.com", "/fr/1", "com/fr/", "allow"), 11: ("x.net\n", "/org/", None, "allow")}
 
 
+def test_the_session_names_the_blocked_hosts(spark, scratch_dir):
+    # Made-up hosts.
+    spark.createDataFrame([(1, "http://www.bad.test/x"), (2, "http://good.test/"), (3, "http://free-bets.example.com/")],
+                          "page_id long, url string").write.parquet(f"{scratch_dir}/pages.parquet")
+    with open(f"{scratch_dir}/hosts.txt", "w") as file:
+        file.write("Bad.test \n\nother.test\n")
+
+    def blocked():
+        return {r["page_id"] for r in url_filter.page_verdicts(spark, scratch_dir).where("verdict = 'block'").collect()}
+
+    assert blocked() == {3}
+    spark.conf.set(url_filter.BLOCKED_HOSTS_CONF, f"{scratch_dir}/hosts.txt")
+    try:
+        assert blocked() == {1}
+    finally:
+        spark.conf.unset(url_filter.BLOCKED_HOSTS_CONF)
+
+
 def test_near_duplicates_are_told_apart_by_row(spark, data_root):
     # Made-up texts; ids are repeated or missing.
     first, second, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
