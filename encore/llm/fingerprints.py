@@ -51,17 +51,22 @@ def marks(text: Column) -> Column:
 
 def hashes(marks: Column) -> Column:
     """The hashes of a fingerprint without their positions."""
-    return F.transform(marks, lambda m: F.shiftright(m, 32))
+    return F.transform(marks, lambda m: F.shiftright(m, 32).cast("int"))
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """The share of hashes that two fingerprints have in common, 0 to 1; 1 for two without marks."""
+def likeness_of_hashes(one: Column, other: Column) -> Column:
+    """The share of hashes that two fingerprints have in common, 0 to 1; 1 for two without any."""
     def ratio(pair: Column) -> Column:
         a, b = pair["a"], pair["b"]
         return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(
             F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
 
-    return _let(F.struct(hashes(one).alias("a"), hashes(other).alias("b")), ratio)
+    return _let(F.struct(one.alias("a"), other.alias("b")), ratio)
+
+
+def likeness(one: Column, other: Column) -> Column:
+    """How alike two fingerprints are."""
+    return likeness_of_hashes(hashes(one), hashes(other))
 
 
 def written(marks: Column) -> Column:
