@@ -13,11 +13,12 @@ import uuid
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators.checks import ConstraintViolation, null_counts, split_not_null
+from encore.operators.keys import with_dense_ids
 from encore.plans import sqlparts as Q
 from encore.plans import star
 from encore.schemas import NOT_NULL, STAGING_SONGS, STAR_TABLES
@@ -58,28 +59,23 @@ def stage_songs(store: TableStore, files: DataFrame) -> dict:
     return _stage_outcomes(store, "staging_songs", "rejected_files", json_load.load_songs(files))
 
 
-def _show(store: TableStore, pending: dict, mode: str) -> None:
-    """Make pending folders the tables (overwrite) or part of them (append)."""
-    for name, path in pending.items():
-        (store.add if mode == "append" else store.publish)(name, path)
-
-
 def load_staging(store: TableStore, lines: DataFrame, paths: DataFrame, files: DataFrame, mode: str) -> None:
-    """Load a delivery of raw lines and song files into the staging and reject tables."""
-    _show(store, stage_events(store, lines, paths) | stage_songs(store, files), mode)
+    """Load a delivery of raw lines and song files into the staging and reject tables, in one step."""
+    pending = stage_events(store, lines, paths) | stage_songs(store, files)
+    store.show(**{"added" if mode == "append" else "replaced": pending})
 
 
 def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw event lines typed into staging_events; bad lines quarantined."""
     store = TableStore(spark, fresh_location(spark, "staging_events"))
-    _show(store, stage_events(store, tables.log_lines(spark, data_dir), tables.log_json_paths(spark, data_dir)), "overwrite")
+    store.show(stage_events(store, tables.log_lines(spark, data_dir), tables.log_json_paths(spark, data_dir)))
     return store.read("staging_events")
 
 
 def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw song files typed into staging_songs; bad files quarantined."""
     store = TableStore(spark, fresh_location(spark, "staging_songs"))
-    _show(store, stage_songs(store, tables.song_files(spark, data_dir)), "overwrite")
+    store.show(stage_songs(store, tables.song_files(spark, data_dir)))
     return store.read("staging_songs")
 
 
@@ -133,7 +129,7 @@ def build_star(spark: SparkSession, store: TableStore, events: DataFrame, songs_
 
     ``mode`` is ``overwrite`` (replace all five tables together) or ``append``
     (add rows; fact ids continue after the stored maximum).  Either way all
-    tables are written aside and checked before any of them changes.  Rows
+    tables are written aside and checked, and then change in one step.  Rows
     breaking NOT NULL fail the run, or with ``set_aside`` go to
     ``rejected_rows``.  Fact matches with a null ts always go to
     ``songplays_rejects``.  ``along`` has pending folders of other tables to
@@ -146,63 +142,59 @@ def build_star(spark: SparkSession, store: TableStore, events: DataFrame, songs_
     if mode == "overwrite" and store.is_published(run_id):
         return {t: store.read(t).count() for t in STAR_ORDER}
 
-    rejected, cached, staged, others = [], [], {}, dict(along or {})
+    cached, staged = [], {}
 
     def finished(name):
         path = store.done_path(run_id, name) if mode == "overwrite" else None
         return path if store.is_complete(path) else None
 
-    def write(name, df):
-        """Write a table aside.  Rows breaking NOT NULL fail the run here, or
-        with ``set_aside`` are set aside."""
-        cols = NOT_NULL.get(name, [])
+    def write(name, build):
+        """Write a table aside, unless the run did so before it was stopped.
+        Rows breaking NOT NULL fail the run here, or with ``set_aside`` go to
+        ``<name>_not_null``, which is written first."""
+        staged[name] = finished(name)
+        if staged[name]:
+            if finished(f"{name}_not_null"):
+                staged[f"{name}_not_null"] = finished(f"{name}_not_null")
+            return
+        df, cols = build(), NOT_NULL.get(name, [])
         if cols and set_aside:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(df)
             df, bad = split_not_null(df, cols)
-            rejected.append(_reject_rows(name, bad))
+            record(f"{name}_not_null", _reject_rows(name, bad))
         path = store.stage(name, df, sort_by=SORT_KEYS.get(name))
         if cols and not set_aside:
             # Checked on the written, still hidden files: two columns read
             # back instead of building the table a second time.
-            _require(name, spark.read.parquet(path), cols)
-        store.mark_done(run_id, name, path)
-        staged[name] = path
+            _require(name, store.read_path(path), cols)
+        record(name, path)
+
+    def record(name, rows):
+        staged[name] = rows if isinstance(rows, str) else store.stage(name, rows)
+        store.mark_done(run_id, name, staged[name])
         if stop_after == name:
             raise RunStopped(f"stopped after {name}")
 
-    dims = {
-        "users": lambda: star.users_dimension(events),
-        "songs": lambda: star.songs_dimension(songs_staging),
-        "artists": lambda: star.artists_dimension(songs_staging),
-        "time": lambda: star.time_dimension(events),
-    }
-    for name, build in dims.items():
-        if finished(name):
-            staged[name] = finished(name)
-        else:
-            write(name, build())
-
-    if finished("songplays"):
-        staged["songplays"] = finished("songplays")
+    write("users", lambda: star.users_dimension(events))
+    write("songs", lambda: star.songs_dimension(songs_staging))
+    write("artists", lambda: star.artists_dimension(songs_staging))
+    write("time", lambda: star.time_dimension(events))
+    if finished("songplays_rejects") and finished("songplays"):
+        matched = None
     else:
         matched = star.match_plays(events, store.read_path(staged["songs"]),
                                    store.read_path(staged["artists"])).persist(StorageLevel.MEMORY_AND_DISK)
-        ok, null_ts = split_not_null(matched, ["start_time"])
-        others["songplays_rejects"] = store.stage("songplays_rejects", null_ts)
-        write("songplays", star.number_songplays(ok, next_id(store) if mode == "append" else 0))
-        matched.unpersist()
-
-    if rejected:
-        others["rejected_rows"] = store.stage("rejected_rows", reduce(DataFrame.unionByName, rejected))
+        cached.append(matched)
+    write("songplays_rejects", lambda: matched.where(F.col("start_time").isNull()))
+    write("songplays", lambda: star.number_songplays(matched.where(F.col("start_time").isNotNull()),
+                                                     next_id(store) if mode == "append" else 0))
+    broken = [staged.pop(name) for name in list(staged) if name.endswith("_not_null")]
+    if broken:
+        staged["rejected_rows"] = store.stage("rejected_rows", reduce(DataFrame.unionByName, map(store.read_path, broken)))
     for df in cached:
         df.unpersist()
-    _show(store, others, mode)
-    for name in STAR_ORDER:
-        if mode == "append":
-            store.add(name, staged[name])
-        else:
-            store.mark_done(run_id, name, store.publish(name, staged[name]))
+    store.show(**{"added" if mode == "append" else "replaced": staged | (along or {})})
     if mode == "overwrite":
         store.mark_published(run_id)
     return {t: store.read(t).count() for t in STAR_ORDER}
@@ -267,8 +259,8 @@ def append_fact(spark: SparkSession, store: TableStore, events: DataFrame,
     matched = star.match_plays(events, star.songs_dimension(songs_staging),
                                star.artists_dimension(songs_staging)).checkpoint()
     ok, null_ts = split_not_null(matched, ["start_time"])
-    store.append("songplays", star.number_songplays(ok, next_id(store)))
-    store.append("songplays_rejects", null_ts)
+    store.show(added={"songplays": store.stage("songplays", star.number_songplays(ok, next_id(store))),
+                      "songplays_rejects": store.stage("songplays_rejects", null_ts)})
 
 
 def append_star_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,27 +297,43 @@ def reset_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 DAY_ID_BASE = 10_000_000_000
 
 
-def load_day_fact(events: DataFrame, songs_staging: DataFrame, day: str) -> DataFrame:
-    """Fact rows of the log files of one day, with ids unique across days:
+def load_day(log_key: Column | str) -> Column:
+    """The date that begins a log file's name; null if none does."""
+    name = F.element_at(F.split(log_key, "/"), -1)
+    return F.regexp_extract(name, r"^\d{4}-\d{2}-\d{2}", 0).try_cast("date")
+
+
+def daily_fact(events: DataFrame, songs_staging: DataFrame) -> DataFrame:
+    """Fact rows of log events with their load day, and ids that are distinct across days:
     (days since 1970-01-01) * 10^10 + position within the day's load."""
-    name = F.element_at(F.split(F.col("log_key"), "/"), -1)
-    day_events = star.staging_events_from_log(events.where(name.startswith(day)))
-    matched = star.match_plays(day_events, star.songs_dimension(songs_staging),
-                               star.artists_dimension(songs_staging)).checkpoint()
-    ok, _ = split_not_null(matched, ["start_time"])
-    base = (datetime.date.fromisoformat(day) - datetime.date(1970, 1, 1)).days * DAY_ID_BASE
-    return star.number_songplays(ok, start=base)
+    dated = events.withColumn("load_day", load_day("log_key")).where(F.col("load_day").isNotNull())
+    plays = star.staging_events_from_log(dated, keep=["load_day"])
+    matched = star.match_plays(plays, star.songs_dimension(songs_staging), star.artists_dimension(songs_staging),
+                               keep=["load_day"]).where(F.col("start_time").isNotNull()).checkpoint()
+    numbered = with_dense_ids(matched, "place", ["load_day", *star.FACT_ORDER]).checkpoint()
+    first = numbered.groupBy("load_day").agg(F.min("place").alias("first"))  # one row per day
+    base = F.unix_date("load_day").cast("long") * DAY_ID_BASE
+    return numbered.join(first, "load_day").select(
+        "load_day", (base + F.col("place") - F.col("first")).alias("songplay_id"), *star.FACT_ORDER)
+
+
+def load_days(store: TableStore, events: DataFrame, songs_staging: DataFrame, first: str, last: str) -> None:
+    """Load the log files of some successive days into the day-partitioned fact.
+
+    Their rows take the place of those that an earlier load of these days has
+    stored, also if there are none; other days stay as they are."""
+    begin, end = datetime.date.fromisoformat(first), datetime.date.fromisoformat(last)
+    days = [(begin + datetime.timedelta(n)).isoformat() for n in range((end - begin).days + 1)]
+    rows = daily_fact(events.where(load_day("log_key").between(F.lit(begin), F.lit(end))), songs_staging)
+    store.replace_partitions("songplays_daily", rows, ["load_day"], sort_by=["start_time", "songplay_id"],
+                             emptied=[f"load_day={day}" for day in days])
 
 
 def incremental_load(spark: SparkSession, store: TableStore, events: DataFrame,
                      songs_staging: DataFrame, day: str) -> DataFrame:
-    """Replace only day ``day``'s share of the stored fact.
-
-    Every load day is a table of its own, so its new rows are written aside
-    and take the place of the old ones in one step, also if there are none."""
-    name = f"songplays_daily/load_day={day}"
-    store.overwrite(name, load_day_fact(events, songs_staging, day))
-    return store.read(name)
+    """Replace only day ``day``'s share of the stored fact; returns that day's rows."""
+    load_days(store, events, songs_staging, day, day)
+    return store.read("songplays_daily").where(F.col("load_day") == F.lit(day).cast("date")).drop("load_day")
 
 
 def incremental_daily_load(spark: SparkSession, data_dir: str, day: str = "2018-11-15") -> DataFrame:
@@ -335,6 +343,17 @@ def incremental_daily_load(spark: SparkSession, data_dir: str, day: str = "2018-
     return incremental_load(spark, store, tables.listen_log(spark, data_dir), songs, day)
 
 
+def backfill_daily_loads(spark: SparkSession, data_dir: str, first: str = "2018-11-10", last: str = "2018-11-20") -> DataFrame:
+    """All days of the log loaded, those from ``first`` to ``last`` once more: the stored fact, every row once."""
+    store = TableStore(spark, fresh_location(spark, "backfill"))
+    log, songs = tables.listen_log(spark, data_dir), star.staging_songs_from_catalog(tables.song_catalog(spark, data_dir))
+    days = log.agg(F.min(load_day("log_key")).alias("first"), F.max(load_day("log_key")).alias("last")).first()
+    if days["first"] is not None:
+        load_days(store, log, songs, days["first"].isoformat(), days["last"].isoformat())
+    load_days(store, log, songs, first, last)
+    return store.read("songplays_daily")
+
+
 def write_fact_by_month(store: TableStore, fact: DataFrame) -> DataFrame:
     """Store the fact partitioned by year and month of start_time, each
     partition sorted by start_time; report the partitions written."""
@@ -385,6 +404,20 @@ UNION ALL SELECT 'staging_songs', 10, 0 UNION ALL SELECT 'users', 5, 0
 UNION ALL SELECT 'songs', 5, 0 UNION ALL SELECT 'artists', 5, 0
 UNION ALL SELECT 'time', 7, 0 UNION ALL SELECT 'songplays', 9, 0"""
 
+BACKFILL_DAILY_LOADS_SQL = Q.with_clause(Q.STAGING_SONGS, Q.SONGS, Q.ARTISTS) + f"""
+, plays AS (
+  SELECT *, {Q.USER_ID} AS user_id, TRY_CAST(regexp_extract(log_key, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[^/]*$', 1) AS DATE) AS load_day
+  FROM listen_log WHERE page = 'NextSong' AND regexp_matches(log_key, '(^|/)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[^/]*$')),
+matches AS (
+  SELECT load_day, make_timestamp((e.ts // 1000) * 1000000) AS start_time, e.user_id, e.level, s.song_id,
+         a.artist_id, e.sessionId AS session_id, e.location, e.userAgent AS user_agent
+  FROM plays e JOIN songs s ON e.song = s.title JOIN artists a ON e.artist = a.name
+  WHERE e.user_id IS NOT NULL AND e.ts IS NOT NULL AND load_day IS NOT NULL)
+SELECT load_day, CAST((load_day - DATE '1970-01-01') * 10000000000
+                      + row_number() OVER (PARTITION BY load_day ORDER BY {Q.FACT_ORDER}) - 1 AS BIGINT) AS songplay_id,
+       {Q.FACT_COLUMNS}
+FROM matches"""
+
 INCREMENTAL_DAILY_LOAD_SQL = Q.with_clause(Q.STAGING_SONGS, Q.SONGS, Q.ARTISTS) + f"""
 , plays AS (
   SELECT *, {Q.USER_ID} AS user_id FROM listen_log

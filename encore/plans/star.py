@@ -9,6 +9,8 @@ several rows.  The query functions at the end read the input tables, run the
 builders and write the results as tables.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,16 +30,16 @@ SONG_STRINGS = ["artist_id", "artist_location", "artist_name", "song_id", "title
 
 
 # -- staging ------------------------------------------------------------------
-def staging_events_from_log(log: DataFrame) -> DataFrame:
+def staging_events_from_log(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The typed activity log in the staging_events layout: keys renamed to
-    columns and userId read as an integer."""
+    columns and userId read as an integer; ``keep`` names columns to carry along."""
     cols = []
     for key, column in EVENT_KEY_TO_COLUMN.items():
         if column == "user_id":
             cols.append(parse_int(F.col(key)).alias(column))
         else:
             cols.append(F.col(key).alias(column))
-    return log.select(*cols)
+    return log.select(*cols, *keep)
 
 
 def staging_songs_from_catalog(catalog: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def pair_matches(pairs: DataFrame, songs: DataFrame, artists: DataFrame,
 
 
 def match_plays(staging_events: DataFrame, songs: DataFrame, artists: DataFrame,
-                strict: bool = False, keep_lengths: bool = False) -> DataFrame:
+                strict: bool = False, keep_lengths: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Song plays by known users joined to songs on title and artists on name.
 
     The distinct (song, artist) pairs of the plays are matched first (a small
@@ -110,12 +112,13 @@ def match_plays(staging_events: DataFrame, songs: DataFrame, artists: DataFrame,
     those matches, so the play rows are shuffled at most once, by their pair.
     Rows with a null ts are kept (with a null start_time) so the caller can
     set them aside.  With ``strict`` the song must also belong to the artist.
+    ``keep`` names further columns of the events to carry along.
     """
     plays = (staging_events
              .where((F.col("page") == "NextSong") & F.col("user_id").isNotNull()
                     & F.col("song").isNotNull() & F.col("artist").isNotNull())
              .select("ts", "user_id", "level", "song", "artist", "session_id",
-                     "location", "user_agent", "length"))
+                     "location", "user_agent", "length", *keep))
     pairs = plays.select(F.col("song").alias("__song"), F.col("artist").alias("__artist")).distinct()
     matches = pair_matches(pairs, songs, artists, strict=strict)
     joined = plays.join(matches, (plays["song"] == matches["__song"])
@@ -124,7 +127,7 @@ def match_plays(staging_events: DataFrame, songs: DataFrame, artists: DataFrame,
             "song_id", "artist_id", "session_id", "location", "user_agent"]
     if keep_lengths:
         cols += ["length", "duration"]
-    return joined.select(*cols)
+    return joined.select(*cols, *keep)
 
 
 def number_songplays(matched: DataFrame, start: int = 0) -> DataFrame:

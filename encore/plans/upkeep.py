@@ -52,8 +52,8 @@ def erase_users(store: TableStore, gone: DataFrame) -> DataFrame:
     """Remove the rows of the users in ``gone`` (user_id, distinct) from the stored star tables.
 
     Returns (user_id, n_profiles, n_songplays), the rows removed per user.  All
-    tables are written aside before any is replaced.  The store keeps earlier
-    versions of a table; delete these once no reader needs them."""
+    tables are replaced in one step.  The store keeps the files of earlier
+    versions; delete these once no reader needs them."""
     report = gone
     for name, count in (("users", "n_profiles"), ("songplays", "n_songplays")):
         removed = store.read(name).join(gone, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias(count))
@@ -62,8 +62,7 @@ def erase_users(store: TableStore, gone: DataFrame) -> DataFrame:
     order = {"songplays": ["songplay_id"]}
     pending = {name: store.stage(name, store.read(name).join(gone, "user_id", "left_anti").select(*store.read(name).columns),
                                  sort_by=order.get(name)) for name in PERSONAL_TABLES}
-    for name, path in pending.items():
-        store.publish(name, path)
+    store.show(pending)
     return report
 
 

@@ -201,7 +201,9 @@ def load_events(lines: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFram
 # -- songs ----------------------------------------------------------------------
 def parse_song_files(files: DataFrame) -> DataFrame:
     """(file_key, typed staging_songs columns..., reason, body).  Keys match
-    columns by name; numbers must be JSON numbers and strings JSON strings."""
+    columns by name, and the last of repeated keys counts; numbers must be JSON
+    numbers and strings JSON strings."""
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = _spread(files).select("file_key", "body", F.try_parse_json(F.col("body")).alias("__v"))
     fields = staged.select("file_key", "body", "__v", *[
         c for i, f in enumerate(STAGING_SONGS.fields) for c in _field_columns(F.col("__v"), f.name, i)])

@@ -1,12 +1,12 @@
-"""A folder of Parquet tables with atomic replacement.
-
-Each table lives in ``<root>/<name>/`` as a series of version folders.  A
-version becomes visible only when Spark's job commit writes its ``_SUCCESS``
-marker, and readers take the newest committed version.  A failed overwrite
-therefore leaves the previous version readable and unchanged.  Appends add
-files to the current version through Spark's commit protocol, so existing
-rows are never rewritten.  Dropping a table commits an empty marker version
-instead of deleting files.
+"""A folder of Parquet tables that change together, in one step.
+
+``<root>/_tables/`` holds a numbered series of small JSON files.  The newest
+complete one names the folders that make up every table, so writing it replaces
+or extends any number of tables at once: readers see either all old or all new
+tables, whenever a job stops.  Data is written to new folders first, which
+nobody reads until they are named; rows that are already stored are never
+written again by an append.  Nothing is deleted, so readers of earlier states
+can finish.  One job at a time may write to a store.
 """
 
 import json
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _SUCCESS = "_SUCCESS"
-_DROPPED = "_DROPPED"
 _SCHEMA = "_SCHEMA"
+_VERSION = "__version"  # folder names are __version=..., which Spark reads as a column that is then dropped
 
 
 class TableStore:
@@ -44,11 +44,6 @@ class TableStore:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
-    def _rename(self, src: str, dst: str) -> None:
-        p, fs = self._path(src)
-        if not fs.rename(p, self._path(dst)[0]):
-            raise OSError(f"could not move {src} to {dst}")
-
     def _touch(self, path: str, text: str = "") -> None:
         p, fs = self._path(path)
         out = fs.create(p, True)
@@ -69,54 +64,65 @@ class TableStore:
         reader.close()
         return "\n".join(lines)
 
-    # -- versions ----------------------------------------------------------
-    def table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _new_version(self, name: str) -> str:
-        stamp = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        return f"{self.table_dir(name)}/{stamp}"
+    # -- what the tables are made of ---------------------------------------------
+    def _state(self) -> tuple[int, dict]:
+        """The number of the newest complete state and its tables: name to schema and parts."""
+        p, fs = self._path(f"{self.root}/_tables")
+        names = sorted((s.getPath().getName() for s in fs.listStatus(p)), reverse=True) if fs.exists(p) else []
+        for name in (n for n in names if n.endswith(".json")):
+            try:
+                return int(name.removesuffix(".json")), json.loads(self._read_text(f"{self.root}/_tables/{name}"))
+            except ValueError:  # a writer stopped before the end of the file
+                continue
+        return 0, {}
+
+    def _write_state(self, tables: dict) -> None:
+        p, fs = self._path(f"{self.root}/_tables")
+        numbers = [int(s.getPath().getName().removesuffix(".json")) for s in fs.listStatus(p)
+                   if s.getPath().getName().endswith(".json")] if fs.exists(p) else []
+        self._touch(f"{self.root}/_tables/{max(numbers, default=0) + 1:012d}.json", json.dumps(tables))
 
     def current(self, name: str) -> str | None:
-        """Folder of the newest committed version, or None if absent or dropped."""
-        base = self.table_dir(name)
-        for version in reversed([v for v in self._children(base) if v.startswith("v")]):
-            path = f"{base}/{version}"
-            if self._exists(f"{path}/{_DROPPED}"):
-                return None
-            if self._exists(f"{path}/{_SUCCESS}"):
-                return path
-        return None
+        """The first folder of a table, or None if the table is absent or dropped."""
+        table = self._state()[1].get(name)
+        return table and f"{self.root}/{name}/{table['parts'][0]}"
 
     def exists(self, name: str) -> bool:
-        return self.current(name) is not None
+        return name in self._state()[1]
 
     def read(self, name: str) -> DataFrame:
-        path = self.current(name)
-        if path is None:
+        table = self._state()[1].get(name)
+        if table is None:
             raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
-        return self.read_path(path)
+        return self._read_parts(name, table["parts"], T.StructType.fromJson(table["schema"]))
 
     def read_path(self, path: str) -> DataFrame:
-        """Read a written folder with the schema it was written with, which an empty one needs."""
-        if not self._exists(f"{path}/{_SCHEMA}"):
-            return self.spark.read.parquet(path)
-        schema = T.StructType.fromJson(json.loads(self._read_text(f"{path}/{_SCHEMA}")))
-        return self.spark.read.schema(schema).parquet(path)
+        """Read a staged folder, which need not belong to a table yet."""
+        name, part = path.removeprefix(f"{self.root}/").rsplit("/", 1)
+        return self._read_parts(name, [part], self._schema(path))
+
+    def _schema(self, path: str) -> T.StructType:
+        return T.StructType.fromJson(json.loads(self._read_text(f"{path}/{_SCHEMA}")))
+
+    def _read_parts(self, name: str, parts: list[str], schema: T.StructType) -> DataFrame:
+        base = f"{self.root}/{name}"
+        return (self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{part}" for part in parts))
+                .select(*schema.names))
 
     # -- writes ------------------------------------------------------------
     def stage(self, name: str, df: DataFrame, sort_by: list | None = None,
               partition_by: list | None = None) -> str:
-        """Write ``df`` to a pending folder of ``name`` that readers ignore
-        until it is published.
+        """Write ``df`` to a new folder that readers ignore until it is shown.
 
         ``sort_by`` range-partitions on the given columns and sorts within each
         file, so Parquet min/max statistics let readers skip row groups.
         """
-        path = f"{self.table_dir(name)}/_pending-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{name}/{_VERSION}=v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         out = df
         if sort_by:
-            out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+            # With the partition columns first, one large partition is spread over many tasks.
+            order = [*(partition_by or []), *sort_by]
+            out = out.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -125,73 +131,71 @@ class TableStore:
         return path
 
     def is_complete(self, path: str | None) -> bool:
-        return bool(path) and self._exists(f"{path}/{_SUCCESS}")
-
-    def publish(self, name: str, pending: str) -> str:
-        """Make a completely written pending folder the current version."""
-        if not self.is_complete(pending):
-            raise ValueError(f"{pending} is not a completely written table")
-        target = self._new_version(name)
-        self._rename(pending, target)
-        return target
-
-    def add(self, name: str, pending: str) -> str:
-        """Move the files of a completely written pending folder into the current version."""
-        current = self.current(name)
-        if current is None:
-            return self.publish(name, pending)
-        if not self.is_complete(pending):
-            raise ValueError(f"{pending} is not a completely written table")
-        p, fs = self._path(pending)
-        for status in fs.listStatus(p):
-            file = status.getPath().getName()
-            if not file.startswith(("_", ".")):  # data files have names of their own
-                self._rename(f"{pending}/{file}", f"{current}/{file}")
-        return current
+        return bool(path) and self._exists(f"{path}/{_SUCCESS}") and self._exists(f"{path}/{_SCHEMA}")
+
+    def show(self, replaced: dict[str, str] | None = None, added: dict[str, str] | None = None) -> None:
+        """Let staged folders (table name to path) take the place of tables or extend them, all in one step."""
+        replaced, added = replaced or {}, added or {}
+        for path in (*replaced.values(), *added.values()):
+            if not self.is_complete(path):
+                raise ValueError(f"{path} is not a completely written table")
+        tables = self._state()[1]
+        for name, path in (*replaced.items(), *added.items()):
+            part = path.rsplit("/", 1)[1]
+            if name in added and name in tables:
+                tables[name]["parts"].append(part)
+            else:
+                tables[name] = {"schema": self._schema(path).jsonValue(), "parts": [part]}
+        self._write_state(tables)
 
     def overwrite(self, name: str, df: DataFrame, sort_by: list | None = None,
                   partition_by: list | None = None) -> str:
-        """Write ``df`` as a new version of ``name``; visible once committed."""
-        return self.publish(name, self.stage(name, df, sort_by=sort_by, partition_by=partition_by))
+        """Write ``df`` as the new content of ``name``."""
+        path = self.stage(name, df, sort_by=sort_by, partition_by=partition_by)
+        self.show({name: path})
+        return path
 
     def append(self, name: str, df: DataFrame, sort_by: list | None = None) -> str:
-        """Add the rows of ``df`` to the current version of ``name``."""
-        path = self.current(name)
-        if path is None:
-            return self.overwrite(name, df, sort_by=sort_by)
-        out = df
-        if sort_by:
-            out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-        out.write.mode("append").parquet(path)
+        """Add the rows of ``df`` to ``name``."""
+        path = self.stage(name, df, sort_by=sort_by)
+        self.show(added={name: path})
         return path
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: list,
-                           sort_by: list | None = None) -> str:
-        """Overwrite only the partitions present in ``df`` (dynamic partition
-        overwrite); other partitions of the current version stay untouched."""
-        path = self.current(name)
-        if path is None:
-            return self.overwrite(name, df, sort_by=[*partition_by, *(sort_by or [])] if sort_by else None,
-                                  partition_by=partition_by)
-        out = df
-        if sort_by:
-            # Range-partitioning on (partition columns, sort columns) spreads one
-            # large partition value over many tasks instead of one.
-            out = (out.repartitionByRange(*partition_by, *sort_by)
-                   .sortWithinPartitions(*partition_by, *sort_by))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by).parquet(path))
-        return path
+    def _partitions(self, path: str, depth: int) -> list[str]:
+        """The partition folders below a folder, as relative paths."""
+        found = [""]
+        for _ in range(depth):
+            found = [f"{at}/{child}" for at in found for child in self._children(f"{path}{at}") if "=" in child]
+        return found
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: list, sort_by: list | None = None,
+                           emptied: list | None = None) -> None:
+        """Put the partitions in ``df`` in the place of those of ``name``, in one step; others stay as they are.
+
+        ``emptied`` names partitions (such as ``day=2020-02-29``) that go even
+        if ``df`` has no rows for them."""
+        path = self.stage(name, df, sort_by=sort_by, partition_by=partition_by)
+        version, tables = path.rsplit("/", 1)[1], self._state()[1]
+        new = self._partitions(path, len(partition_by))
+        gone = {*new, *(f"/{part}" for part in emptied or [])}
+        kept = []
+        for part in tables.get(name, {"parts": []})["parts"]:
+            whole = "/" not in part
+            below = [f"{part}{p}" for p in self._partitions(f"{self.root}/{name}/{part}", len(partition_by))] if whole else [part]
+            kept += [p for p in below if p[p.index("/"):] not in gone]
+        # A table without partitions keeps its new, empty folder, so that it can be read.
+        parts = kept + [f"{version}{p}" for p in new] or [version]
+        tables[name] = {"schema": self._schema(path).jsonValue(), "parts": parts}
+        self._write_state(tables)
 
     def create_empty(self, name: str, schema: T.StructType) -> str:
         return self.overwrite(name, self.spark.createDataFrame([], schema))
 
     def drop(self, name: str) -> None:
-        """Hide a table: commit a marker version that readers treat as absent."""
-        if self.current(name) is None:
-            return
-        path = self._new_version(name)
-        self._touch(f"{path}/{_DROPPED}")
+        """Take a table out of the store; its files stay."""
+        tables = self._state()[1]
+        if tables.pop(name, None):
+            self._write_state(tables)
 
     # -- run bookkeeping -----------------------------------------------------
     def mark_done(self, run_id: str, name: str, path: str) -> None:

@@ -47,8 +47,12 @@ class BatchTable:
         self.store, self.name = store, name
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        self.store.replace_partitions(
-            self.name, df.withColumn("batch_id", F.lit(batch_id).cast("long")), ["batch_id"])
+        """Write a batch to its own partition of the table's folder, whatever the number of earlier batches."""
+        rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if not self.exists():
+            self.store.overwrite(self.name, rows.limit(0), partition_by=["batch_id"])
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.store.current(self.name)))
 
     def exists(self) -> bool:
         return self.store.exists(self.name)

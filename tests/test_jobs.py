@@ -17,6 +17,7 @@ CASES = [
     (jobs.append_star_rerun, jobs.APPEND_STAR_RERUN_SQL),
     (jobs.reset_star_tables, jobs.RESET_STAR_TABLES_SQL),
     (jobs.incremental_daily_load, jobs.INCREMENTAL_DAILY_LOAD_SQL),
+    (jobs.backfill_daily_loads, jobs.BACKFILL_DAILY_LOADS_SQL),
     (jobs.fact_partition_by_month, jobs.FACT_PARTITION_BY_MONTH_SQL),
 ]
 
@@ -87,14 +88,13 @@ def test_incremental_rerun_replaces_only_that_day(spark, sf001, scratch_dir):
     store = TableStore(spark, os.path.join(scratch_dir, "daily"))
     log = tables.listen_log(spark, sf001)
     songs = star.staging_songs_from_catalog(tables.song_catalog(spark, sf001))
-    jobs.incremental_load(spark, store, log, songs, "2018-11-14")
+    other = jobs.incremental_load(spark, store, log, songs, "2018-11-14").toPandas()
     first = jobs.incremental_load(spark, store, log, songs, "2018-11-15").toPandas()
-    other = store.read("songplays_daily/load_day=2018-11-14").toPandas()
     again = jobs.incremental_load(spark, store, log, songs, "2018-11-15").toPandas()
     assert_same_rows(again, first)
-    assert_same_rows(store.read("songplays_daily/load_day=2018-11-14").toPandas(), other)
-    all_ids = pd.concat([other, again])["songplay_id"]
-    assert all_ids.is_unique
+    whole = store.read("songplays_daily").toPandas()
+    assert_same_rows(whole.drop(columns="load_day"), pd.concat([other, again]))
+    assert whole["songplay_id"].is_unique
 
 
 def test_month_partitions_read_back_as_fact(spark, sf001, scratch_dir):
@@ -158,3 +158,57 @@ def test_a_day_without_plays_is_emptied(spark, sf001, scratch_dir):
     assert jobs.incremental_load(spark, store, log, songs, "2018-11-15").count() > 0
     assert jobs.incremental_load(spark, store, log.where("page <> 'NextSong'"), songs, "2018-11-15").count() == 0
     assert jobs.incremental_load(spark, store, log.limit(0), songs, "2019-05-01").count() == 0
+
+
+STORED = [*jobs.STAR_ORDER, "songplays_rejects"]
+
+
+def _contents(store, names):
+    return {name: store.read(name).toPandas() if store.exists(name) else None for name in names}
+
+
+def _same(one, other):
+    for name in one:
+        if one[name] is None or other[name] is None:
+            assert one[name] is other[name], name
+        else:
+            assert_same_rows(one[name], other[name])
+
+
+def test_run_stopped_anywhere_ends_like_an_uninterrupted_one(spark, sf0001, scratch_dir):
+    log = tables.listen_log(spark, sf0001).withColumn("ts", F.when(F.col("ts") % 5 != 0, F.col("ts")))  # more events without time
+    events = star.staging_events_from_log(log)
+    songs = star.staging_songs_from_catalog(tables.song_catalog(spark, sf0001))
+    jobs.build_star(spark, TableStore(spark, f"{scratch_dir}/whole"), events, songs)
+    whole = _contents(TableStore(spark, f"{scratch_dir}/whole"), STORED)
+    assert len(whole["songplays_rejects"]) > 0
+    for stop in ("songs", "songplays_rejects", "songplays"):
+        store = TableStore(spark, f"{scratch_dir}/{stop}")
+        with pytest.raises(jobs.RunStopped):
+            jobs.build_star(spark, store, events, songs, run_id="r", stop_after=stop)
+        assert not any(store.exists(name) for name in STORED)
+        jobs.build_star(spark, store, events, songs, run_id="r")
+        _same(_contents(store, STORED), whole)
+
+
+@pytest.mark.parametrize("mode", ["overwrite", "append"])
+def test_stop_while_publishing_changes_no_table(spark, sf0001, scratch_dir, monkeypatch, mode):
+    args = (tables.log_lines(spark, sf0001), tables.log_json_paths(spark, sf0001), tables.song_files(spark, sf0001), scratch_dir)
+    names = [r["table_name"] for r in jobs.json_to_star(spark, *args).collect()]
+    store = TableStore(spark, scratch_dir)
+    before = _contents(store, [*names, "songplays_rejects"])
+    written = TableStore._touch
+
+    def torn(self, path, text=""):
+        """The made-up crash: half of the file that names the tables is written."""
+        written(self, path, text[:len(text) // 2] if "/_tables/" in path else text)
+        if "/_tables/" in path:
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, "_touch", torn)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.json_to_star(spark, *args, mode=mode)
+    _same(_contents(store, before), before)
+    jobs.json_to_star(spark, *args, mode=mode)
+    assert store.read("users").count() == len(before["users"]) * (2 if mode == "append" else 1)

@@ -140,3 +140,10 @@ def test_only_valid_json_is_loaded(spark, sf0001):
     assert [r["reason"] for r in got] == want
     files = spark.createDataFrame([(str(i), line) for i, line in enumerate(lines)], "file_key string, body string")
     assert [r["reason"] for r in J.parse_song_files(files).orderBy("file_key").collect()] == want
+
+
+def test_last_of_repeated_keys_counts_in_song_files(spark):
+    # File bodies made up for this test.
+    bodies = ['{"title":"a","title":"b","x":{"k":1,"k":2}}', '{"title":1,"title":"c"}', '{"title":"c","title":1}']
+    rows = J.parse_song_files(spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "file_key string, body string"))
+    assert [(r.title, r.reason) for r in rows.orderBy("file_key").collect()] == [("b", None), ("c", None), (None, "bad_value")]

@@ -52,5 +52,26 @@ def test_staged_table_is_invisible_until_published(spark, store):
     store.overwrite("t", spark.createDataFrame([(1,)], "v int"))
     pending = store.stage("t", spark.createDataFrame([(5,)], "v int"))
     assert _values(store.read("t")) == [1]
-    store.publish("t", pending)
+    store.show({"t": pending})
     assert _values(store.read("t")) == [5]
+
+
+def test_emptied_partitions_go(spark, store):
+    store.replace_partitions("t", spark.createDataFrame([("a", 1), ("b", 2)], "d string, v int"), ["d"])
+    none = spark.createDataFrame([], "d string, v int")
+    store.replace_partitions("t", none, ["d"], emptied=["d=a"])
+    assert [(r.d, r.v) for r in store.read("t").collect()] == [("b", 2)]
+    store.replace_partitions("t", none, ["d"], emptied=["d=b"])
+    assert store.read("t").count() == 0 and store.read("t").columns == ["d", "v"]
+    store.replace_partitions("t", spark.createDataFrame([("c", 3)], "d string, v int"), ["d"])
+    assert [(r.d, r.v) for r in store.read("t").collect()] == [("c", 3)]
+
+
+def test_several_tables_change_together(spark, store):
+    one, two = (spark.createDataFrame([(v,)], "v int") for v in (1, 2))
+    store.show({"a": store.stage("a", one), "b": store.stage("b", one)})
+    with pytest.raises(ValueError):
+        store.show({"a": store.stage("a", two), "b": f"{store.root}/b/missing"})
+    assert _values(store.read("a")) == [1]
+    store.show({"a": store.stage("a", two)}, added={"b": store.stage("b", two)})
+    assert _values(store.read("a")) == [2] and _values(store.read("b")) == [1, 2]
