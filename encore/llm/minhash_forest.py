@@ -1,12 +1,13 @@
-"""Near-duplicate texts by MinHash signatures, grouped by prefixes of two lengths.
+"""Near-duplicate texts by a forest of sorted MinHash signatures.
 
 A text's set are its distinct runs of words (shingles).  The share of equal
-MinHash values of two texts estimates how much their sets overlap.  An order
-is a choice of which values come first.  Texts whose first values in an order
-are equal form a region, which is found by a hash of these values and compared
-as a whole; nothing is sorted.  If a region is crowded, its texts are also
-grouped by longer prefixes in more orders, so that close texts still meet in
-smaller regions.
+MinHash values of two texts estimates how much their sets overlap.  Each tree of
+the forest sorts the signatures by its own choice of values.  Texts that stand
+next to each other with a long common prefix form a region, which is compared as
+a whole.  The prefix has the least length that finds similar texts; where more
+texts share it than one task can compare, it grows value by value until the
+region is small enough.  Texts of such crowded regions are also sorted in more
+trees, so that close texts still meet.
 
 Neighbours whose signatures agree well enough form clusters.  Only texts in
 clusters are read again, and their full sets decide which of them are linked.
@@ -23,9 +24,10 @@ from encore.llm.groups import LIMIT, components, linked, map_groups, pairs, shar
 from encore.llm.words import mix, split_words, text_bytes, window_hashes
 
 HASHES = 128
-#: Prefix length and number of orders, first for all texts, then for those in crowded regions.  Two texts with a
-#: similarity of 0.8 meet in at least one order with a probability over 0.999 at either depth, although orders share values.
+#: Least prefix length and number of trees, first for all texts, then for those in crowded regions.  Two texts with a
+#: similarity of 0.8 meet in at least one tree with a probability over 0.999 at either depth, although trees share values.
 DEPTHS = ((5, 20), (8, 64))
+DEEPER = 4  # values by which a prefix can grow; of 16 bits each, so they fit in a long
 SLACK = 0.13  # how far an estimate may fall below the similarity; over four standard deviations
 _SEEDS = np.random.default_rng(17).integers(0, 2**32, (2, HASHES), dtype=np.uint64).astype(np.uint32)
 
@@ -79,25 +81,61 @@ def _set_id(values: np.ndarray) -> bytes:
 
 
 def first_places(depth: int, orders: int) -> np.ndarray:
-    """(order, place) which values of a signature come first in each order."""
+    """(tree, place) which values of a signature come first in each tree's order."""
     random = np.random.default_rng([depth, orders])
     places = np.concatenate([random.permutation(HASHES) for _ in range(-(-depth * orders // HASHES) + 1)])
     return np.stack([places[i * depth:(i + 1) * depth] for i in range(orders)])
 
 
-def _regions(sets: DataFrame, depth: int, orders: int) -> DataFrame:
-    """(node, group): the region of every signature in each order."""
-    places = first_places(depth, orders)
+def _sorted_regions(limit: int, deeper: int):
+    """Sort texts with a common prefix by the values after it and find the regions of at most ``limit`` neighbours."""
+    def split(table: pa.Table, begin: np.ndarray) -> pa.RecordBatch:
+        root, after = table.column("group").to_numpy(), table.column("after").to_numpy().view(np.uint64)
+        order = np.lexsort((after, root))
+        root, after, node = root[order], after[order], table.column("node").to_numpy()[order]
+        common = np.zeros(len(node), int)  # values after the prefix that a text shares with the one before it; -1: not even the prefix
+        for length in range(1, deeper + 1):
+            shift = np.uint64(64 - 16 * length)
+            common[1:] += after[1:] >> shift == after[:-1] >> shift
+        common[0], common[1:][root[1:] != root[:-1]] = -1, -1
+        region, open_, crowded = root.copy(), np.ones(len(node), bool), np.zeros(len(node), bool)
+        alone = np.zeros(len(node), bool)
+        for length in range(deeper + 1):
+            first = np.flatnonzero(common < length)
+            size = np.diff(np.append(first, len(node)))
+            size = np.repeat(size, size)
+            if length:
+                name = mix(root.view(np.uint64) + mix((after >> np.uint64(64 - 16 * length)) * np.uint64(8) + np.uint64(length)))
+                region[open_] = name.view(np.int64)[open_]
+            alone[open_] = size[open_] == 1
+            open_ &= size > limit
+            if not length:
+                crowded = open_.copy()
+        kept = crowded | ~alone
+        return pa.RecordBatch.from_arrays([pa.array(node[kept]), pa.array(region[kept]), pa.array(crowded[kept])], ["node", "group", "crowded"])
+    return split
+
+
+def _regions(sets: DataFrame, depth: int, trees: int, limit: int, deeper: int) -> DataFrame:
+    """(node, group, crowded): the region of every signature in each tree, if it has neighbours there.
+
+    ``crowded`` marks texts whose least prefix is shared by more than ``limit``."""
+    places, further = first_places(depth, trees), first_places(DEEPER, trees)
 
     def keys(batches):
         for batch in batches:
             signed = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, HASHES).astype(np.uint64)
-            key = np.broadcast_to(np.arange(orders, dtype=np.uint64) + np.uint64(1000 * depth), (len(signed), orders))
+            key = np.broadcast_to(np.arange(trees, dtype=np.uint64) + np.uint64(1000 * depth), (len(signed), trees))
             for k in range(depth):
                 key = mix(key * np.uint64(0x9E3779B97F4A7C15) + signed[:, places[:, k]])
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("node").to_numpy(), orders)), pa.array(key.ravel().view(np.int64))], ["node", "group"])
+            after = np.zeros((len(signed), trees), np.uint64)
+            for k in range(DEEPER):
+                after = (after << np.uint64(16)) | signed[:, further[:, k]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("node").to_numpy(), trees)), pa.array(key.ravel().view(np.int64)),
+                                              pa.array(after.ravel().view(np.int64))], ["node", "group", "after"])
 
-    return sets.select("node", "signature").mapInArrow(keys, "node long, group long")
+    rows = sets.select("node", "signature").mapInArrow(keys, "node long, group long, after long")
+    return map_groups(rows, _sorted_regions(limit, deeper), "node long, group long, crowded boolean")
 
 
 def _similar_signatures(least: float):
@@ -122,22 +160,17 @@ def _stars(node: np.ndarray, found: list) -> pa.RecordBatch:
 def _clusters(sets: DataFrame, similarity: float, limit: int) -> DataFrame:
     """(node, root) of the signatures that are similar to another."""
     edges, left = None, sets
-    for nth, (depth, orders) in enumerate(DEPTHS):
-        members = _regions(left, depth, orders).checkpoint()
-        crowded = None
-        if nth + 1 < len(DEPTHS):
-            crowded = members.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") > limit).select("group").checkpoint()
-            if crowded.isEmpty():
-                crowded = None
-            else:
-                again = members.join(crowded, "group", "left_semi").select("node").distinct()
-                left = left.join(again, "node", "left_semi").checkpoint()
-                members = members.join(crowded, "group", "left_anti")
-        met = shared_groups(members, limit).join(sets.select("node", "signature"), "node")
+    for nth, (depth, trees) in enumerate(DEPTHS):
+        last = nth + 1 == len(DEPTHS)
+        # In the last trees crowded regions are compared as a whole, however large.
+        members = _regions(left, depth, trees, limit, 0 if last else DEEPER).checkpoint()
+        met = shared_groups(members.select("node", "group"), limit).join(sets.select("node", "signature"), "node")
         own = map_groups(met, _similar_signatures(similarity - SLACK), "src long, dst long")
         edges = own if edges is None else edges.unionByName(own)
-        if crowded is None:
+        crowded = members.where("crowded").select("node").distinct()
+        if last or crowded.isEmpty():
             break
+        left = left.join(crowded, "node", "left_semi").checkpoint()
     return linked(edges)
 
 
