@@ -168,7 +168,8 @@ def duplicate_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- star-schema checks ---------------------------------------------------------
-def _star_inputs(spark, data_dir):
+def star_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Staged events and the songs and artists dimensions."""
     events = star.staging_events_from_log(tables.listen_log(spark, data_dir))
     songs_staging = star.staging_songs_from_catalog(tables.song_catalog(spark, data_dir))
     return events, star.songs_dimension(songs_staging), star.artists_dimension(songs_staging)
@@ -176,7 +177,7 @@ def _star_inputs(spark, data_dir):
 
 def required_column_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULLs per NOT NULL and key column of the star tables, before any check."""
-    events, songs, artists = _star_inputs(spark, data_dir)
+    events, songs, artists = star_inputs(spark, data_dir)
     users = star.users_dimension(events)
     time = star.time_dimension(events)
     matched = star.match_plays(events, songs, artists).checkpoint()
@@ -195,7 +196,7 @@ def required_column_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared primary-key values found on two or more rows of a dimension."""
-    events, songs, artists = _star_inputs(spark, data_dir)
+    events, songs, artists = star_inputs(spark, data_dir)
     dims = {"users": star.users_dimension(events), "songs": songs, "artists": artists,
             "time": star.time_dimension(events)}
     parts = []
@@ -210,7 +211,7 @@ def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the earlier fact load whose references miss the current dimensions."""
-    events, songs, artists = _star_inputs(spark, data_dir)
+    events, songs, artists = star_inputs(spark, data_dir)
     fact = tables.prior_songplays(spark, data_dir)
     checks = [("user_id", star.users_dimension(events), "user_id"),
               ("song_id", songs, "song_id"),
@@ -247,7 +248,7 @@ def unmatched(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFr
 
 def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays the fact build cannot match, grouped by the song and artist they name."""
-    return unmatched(*_star_inputs(spark, data_dir))
+    return unmatched(*star_inputs(spark, data_dir))
 
 
 def length_mismatches(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -261,7 +262,7 @@ def length_mismatches(events: DataFrame, songs: DataFrame, artists: DataFrame) -
 
 def play_length_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly matched plays whose length differs from the catalogue duration."""
-    return length_mismatches(*_star_inputs(spark, data_dir))
+    return length_mismatches(*star_inputs(spark, data_dir))
 
 
 # -- expected results as DuckDB SQL -------------------------------------------

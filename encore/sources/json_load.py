@@ -198,12 +198,23 @@ def load_events(lines: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFram
     return (*split_outcomes(parsed), parsed)
 
 
+def _keep_last_of_repeated_keys(df: DataFrame) -> None:
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def single_objects(df: DataFrame, text: str) -> DataFrame:
+    """The rows whose ``text`` is exactly one JSON object, with the object as VARIANT column ``parsed``."""
+    _keep_last_of_repeated_keys(df)
+    whole = _spread(df).where(_structure_reason(F.col(text)).isNull())
+    return whole.withColumn("parsed", F.try_parse_json(text)).where(F.col("parsed").isNotNull())
+
+
 # -- songs ----------------------------------------------------------------------
 def parse_song_files(files: DataFrame) -> DataFrame:
     """(file_key, typed staging_songs columns..., reason, body).  Keys match
     columns by name, and the last of repeated keys counts; numbers must be JSON
     numbers and strings JSON strings."""
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    _keep_last_of_repeated_keys(files)
     staged = _spread(files).select("file_key", "body", F.try_parse_json(F.col("body")).alias("__v"))
     fields = staged.select("file_key", "body", "__v", *[
         c for i, f in enumerate(STAGING_SONGS.fields) for c in _field_columns(F.col("__v"), f.name, i)])

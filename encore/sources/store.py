@@ -99,10 +99,11 @@ class TableStore:
     def read_path(self, path: str) -> DataFrame:
         """Read a staged folder, which need not belong to a table yet."""
         name, part = path.removeprefix(f"{self.root}/").rsplit("/", 1)
-        return self._read_parts(name, [part], self._schema(path))
+        return self._read_parts(name, [part], T.StructType.fromJson(self._form(path)["schema"]))
 
-    def _schema(self, path: str) -> T.StructType:
-        return T.StructType.fromJson(json.loads(self._read_text(f"{path}/{_SCHEMA}")))
+    def _form(self, path: str) -> dict:
+        """The schema and partition columns of a staged folder."""
+        return json.loads(self._read_text(f"{path}/{_SCHEMA}"))
 
     def _read_parts(self, name: str, parts: list[str], schema: T.StructType) -> DataFrame:
         base = f"{self.root}/{name}"
@@ -127,7 +128,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._touch(f"{path}/{_SCHEMA}", df.schema.json())
+        self._touch(f"{path}/{_SCHEMA}", json.dumps({"schema": df.schema.jsonValue(), "partition_by": partition_by or []}))
         return path
 
     def is_complete(self, path: str | None) -> bool:
@@ -141,11 +142,13 @@ class TableStore:
                 raise ValueError(f"{path} is not a completely written table")
         tables = self._state()[1]
         for name, path in (*replaced.items(), *added.items()):
-            part = path.rsplit("/", 1)[1]
+            part, form = path.rsplit("/", 1)[1], self._form(path)
             if name in added and name in tables:
+                if form["partition_by"] != tables[name]["partition_by"]:
+                    raise ValueError(f"{name} is partitioned by {tables[name]['partition_by']}, not by {form['partition_by']}")
                 tables[name]["parts"].append(part)
             else:
-                tables[name] = {"schema": self._schema(path).jsonValue(), "parts": [part]}
+                tables[name] = form | {"parts": [part]}
         self._write_state(tables)
 
     def overwrite(self, name: str, df: DataFrame, sort_by: list | None = None,
@@ -156,8 +159,9 @@ class TableStore:
         return path
 
     def append(self, name: str, df: DataFrame, sort_by: list | None = None) -> str:
-        """Add the rows of ``df`` to ``name``."""
-        path = self.stage(name, df, sort_by=sort_by)
+        """Add the rows of ``df`` to ``name``, partitioned as the table is."""
+        partition_by = self._state()[1].get(name, {}).get("partition_by")
+        path = self.stage(name, df, sort_by=sort_by, partition_by=partition_by)
         self.show(added={name: path})
         return path
 
@@ -185,7 +189,7 @@ class TableStore:
             kept += [p for p in below if p[p.index("/"):] not in gone]
         # A table without partitions keeps its new, empty folder, so that it can be read.
         parts = kept + [f"{version}{p}" for p in new] or [version]
-        tables[name] = {"schema": self._schema(path).jsonValue(), "parts": parts}
+        tables[name] = self._form(path) | {"parts": parts}
         self._write_state(tables)
 
     def create_empty(self, name: str, schema: T.StructType) -> str:

@@ -142,21 +142,16 @@ def first_arrivals(spark: SparkSession, stream: DataFrame, keys: list, columns:
                    out: str, name: str) -> DataFrame:
     """Emit, once, the first row in arrival order of each key (nulls equal).
 
-    Rows arrive by micro-batch, then by file and position.  A key is new in a
-    batch if no earlier batch has emitted it, whatever the files' times are.
+    Rows arrive by micro-batch, then by file and position.  Spark's aggregation
+    state keeps for each key when it was first and last seen.  Every micro-batch
+    has one time, also when it is replayed, so a key is new if both are equal.
     ``columns`` include ``keys``.
     """
     emitted = BatchTable(TableStore(spark, out), name)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*keys).agg(F.min_by(F.struct(*columns), ORDER).alias("row")).select("row.*")
-        earlier = emitted.before(batch_id)
-        if earlier is not None:
-            seen = earlier.select(*[F.col(k).alias(f"seen_{k}") for k in keys])
-            firsts = firsts.join(seen, [F.col(k).eqNullSafe(F.col(f"seen_{k}")) for k in keys], "left_anti")
-        emitted.write(firsts, batch_id)
-
-    run_until_caught_up(stream, handle, f"{out}/_checkpoint_{name}", mode="append")
+    firsts = (stream.withColumn("batch_time", F.current_timestamp()).groupBy(*(F.col(k).alias(f"key_{k}") for k in keys))
+              .agg(F.min_by(F.struct(*columns), ORDER).alias("row"), F.min("batch_time").alias("first"), F.max("batch_time").alias("last"))
+              .where(F.col("first") == F.col("last")).select("row.*"))
+    run_until_caught_up(firsts, lambda batch, batch_id: emitted.write(batch, batch_id), f"{out}/_checkpoint_{name}")
     if not emitted.exists():
         return spark.createDataFrame([], stream.select(*columns).schema)
     return emitted.read().drop("batch_id")
