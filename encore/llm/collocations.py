@@ -8,9 +8,9 @@ that begin with it.  Where a node has one way in and one way out, its two edges
 belong to the same passage; such chains are joined to tell which phrases are
 fragments of a longer repeated passage.
 
-A first pass finds which pairs of neighbours can be frequent, and pieces are
-also ended between two words that are not.  No frequent phrase spans such a
-place, so all counts of frequent phrases stay exact.
+Earlier passes find which runs of two and then of three words can be frequent,
+and shorten every run that is not.  All parts of a frequent phrase are frequent,
+so the counts of frequent phrases stay exact, while few others are counted.
 """
 
 import hashlib
@@ -29,7 +29,8 @@ LONGEST = 4  # words of a phrase
 LEAST = 30  # occurrences of a phrase
 CONTAINED = 80  # percent of a phrase's occurrences in a longer one that make it a fragment of that one
 TOP = 2000  # phrases reported for each language
-FILTER_BITS = 1 << 26  # marks frequent pairs; when it fills up, more is counted but nothing is lost
+FILTER_BITS = 1 << 26  # marks frequent runs; when it fills up, more is counted but nothing is lost
+CODE_BITS = 40  # of the hashes by which such runs are counted
 
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 GAPS = BREAKS | np.isin(np.arange(256), list(b" \t"))
@@ -39,7 +40,7 @@ WORDS = [f"w{k}" for k in range(LONGEST)]
 
 
 class Pieces:
-    """The words of a batch of texts, which of them are followed by a word of the same piece, and a hash of each such pair."""
+    """The words of a batch of texts, and which of them are followed by a word of the same piece."""
 
     def __init__(self, batch: pa.RecordBatch):
         self.data, bounds = text_bytes(batch.column("text"))
@@ -51,10 +52,22 @@ class Pieces:
         self.langs, self.lang = langs.dictionary, langs.indices.to_numpy()[text]
         self.followed = np.zeros(len(text), bool)
         self.followed[:-1] = (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
+
+    def runs(self, frequent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many words from each one on can be a frequent run, as far as ``frequent`` tells (a filter for two words, for
+        three, ...); and where runs start that are a word longer than the last filter and have frequent parts, with their hashes."""
         seeds = np.array([int.from_bytes(hashlib.sha256(lang.encode()).digest()[:8], "little") for lang in self.langs.to_pylist()],
                          np.uint64)
-        first = np.flatnonzero(self.followed)
-        self.pairs = mix(mix(self.words.hash[first] + seeds[self.lang[first]]) + self.words.hash[first + 1])
+        code = mix(self.words.hash + seeds[self.lang]) if len(seeds) else self.words.hash.copy()
+        size, at = np.ones(len(code), np.int8), np.flatnonzero(self.followed)
+        for length, bits in enumerate([*frequent, None], 2):
+            code[at] = mix(code[at] + self.words.hash[at + length - 1])
+            found = code[at] & np.uint64((1 << CODE_BITS) - 1)
+            if bits is None:
+                return size, at, found
+            bit = found % np.uint64(FILTER_BITS)
+            size[at[bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1]] = length
+            at = np.flatnonzero((size[:-1] == length) & (size[1:] == length) & self.followed[:-1])
 
     def strings(self) -> pa.DictionaryArray:
         """The words themselves."""
@@ -64,15 +77,18 @@ class Pieces:
         return pa.LargeStringArray.from_buffers(len(size), pa.py_buffer(ends), pa.py_buffer(letters)).dictionary_encode()
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for the hash of every pair of neighbours that occurs ``least`` times; few others are set."""
+def frequent_runs(texts: DataFrame, least: int, shorter: list[np.ndarray]) -> np.ndarray:
+    """A bit for the hash of every run that occurs ``least`` times and is a word longer than those of the last filter in
+    ``shorter``; few others are set."""
+    known = texts.sparkSession.sparkContext.broadcast(shorter)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, n = np.unique(Pieces(batch).pairs, return_counts=True)
-            yield pa.record_batch({"pair": pairs.view(np.int64), "n": n})
+            codes, n = np.unique(Pieces(batch).runs(known.value)[2], return_counts=True)
+            yield pa.record_batch({"code": codes.view(np.int64), "n": n})
 
-    bits = (map_batches(texts, run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .select(F.pmod("pair", F.lit(FILTER_BITS)).alias("bit"))
+    bits = (map_batches(texts, run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            .select(F.pmod("code", F.lit(FILTER_BITS)).alias("bit"))
             .groupBy(F.shiftright("bit", 6).cast("int").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")))
     found = bits.toArrow()  # at most FILTER_BITS / 64 rows
     out = np.zeros(FILTER_BITS // 64, np.int64)
@@ -82,21 +98,21 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
 
 def edges(texts: DataFrame, least: int) -> DataFrame:
     """(lang, w0 to w3, n): how often each run of four words occurs, and each shorter one (null words) that ends a piece."""
-    marked = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
+    filters: list[np.ndarray] = []
+    while len(filters) < LONGEST - 2:
+        filters.append(frequent_runs(texts, least, filters))
+    frequent = texts.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pieces = Pieces(batch)
-            bit = pieces.pairs % np.uint64(FILTER_BITS)
-            joined = pieces.followed.copy()
-            joined[joined] = marked.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
+            size, longest, _ = pieces.runs(frequent.value)
+            size[longest] = LONGEST
             strings = pieces.strings()
             word = np.concatenate([strings.indices.to_numpy().astype(np.int64) + 1, np.zeros(LONGEST, np.int64)])
-            joined = np.concatenate([joined, np.zeros(LONGEST, bool)])
-            codes, inside, key = [], np.ones(len(strings), bool), pieces.lang.astype(np.int64)
+            codes, key = [], pieces.lang.astype(np.int64)
             for k in range(LONGEST):  # 0: the piece has ended
-                codes.append(np.where(inside, word[k:k + len(strings)], 0))
-                inside = inside & joined[k:k + len(strings)]
+                codes.append(np.where(size > k, word[k:k + len(strings)], 0))
                 key = np.unique(key * (len(strings.dictionary) + 1) + codes[-1], return_inverse=True)[1]
             _, first, n = np.unique(key, return_index=True, return_counts=True)
             columns = [pa.array(c[first] - 1, mask=c[first] == 0) for c in codes]
