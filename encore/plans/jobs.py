@@ -109,7 +109,7 @@ def _require(name: str, df: DataFrame, cols: list) -> None:
         raise ConstraintViolation(f"{name}: NULL in NOT NULL column(s) {bad}")
 
 
-def _reject_rows(table: str, rows: DataFrame) -> DataFrame:
+def reject_rows(table: str, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(table).alias("table_name"),
                        F.to_json(F.struct(*rows.columns)).alias("record"))
 
@@ -162,7 +162,7 @@ def build_star(spark: SparkSession, store: TableStore, events: DataFrame, songs_
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(df)
             df, bad = split_not_null(df, cols)
-            record(f"{name}_not_null", _reject_rows(name, bad))
+            record(f"{name}_not_null", reject_rows(name, bad))
         path = store.stage(name, df, sort_by=SORT_KEYS.get(name))
         if cols and not set_aside:
             # Checked on the written, still hidden files: two columns read

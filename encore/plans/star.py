@@ -103,6 +103,31 @@ def pair_matches(pairs: DataFrame, songs: DataFrame, artists: DataFrame,
     return joined.select("__song", "__artist", "song_id", "artist_id", "duration")
 
 
+def song_plays(staging_events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Plays by known users that name a song and an artist; ``keep`` names further columns to carry along."""
+    return (staging_events
+            .where((F.col("page") == "NextSong") & F.col("user_id").isNotNull()
+                   & F.col("song").isNotNull() & F.col("artist").isNotNull())
+            .select("ts", "user_id", "level", "song", "artist", "session_id",
+                    "location", "user_agent", "length", *keep))
+
+
+def named_pairs(plays: DataFrame) -> DataFrame:
+    """The distinct (song, artist) pairs that plays name, as ``pair_matches`` takes them."""
+    return plays.select(F.col("song").alias("__song"), F.col("artist").alias("__artist")).distinct()
+
+
+def join_matches(plays: DataFrame, matches: DataFrame, keep_lengths: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per play and match of its pair, in the columns of the fact without its id."""
+    joined = plays.join(matches, (plays["song"] == matches["__song"])
+                        & (plays["artist"] == matches["__artist"]), "inner")
+    cols = [epoch_ms_to_second("ts").alias("start_time"), "user_id", "level",
+            "song_id", "artist_id", "session_id", "location", "user_agent"]
+    if keep_lengths:
+        cols += ["length", "duration"]
+    return joined.select(*cols, *keep)
+
+
 def match_plays(staging_events: DataFrame, songs: DataFrame, artists: DataFrame,
                 strict: bool = False, keep_lengths: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Song plays by known users joined to songs on title and artists on name.
@@ -114,20 +139,8 @@ def match_plays(staging_events: DataFrame, songs: DataFrame, artists: DataFrame,
     set them aside.  With ``strict`` the song must also belong to the artist.
     ``keep`` names further columns of the events to carry along.
     """
-    plays = (staging_events
-             .where((F.col("page") == "NextSong") & F.col("user_id").isNotNull()
-                    & F.col("song").isNotNull() & F.col("artist").isNotNull())
-             .select("ts", "user_id", "level", "song", "artist", "session_id",
-                     "location", "user_agent", "length", *keep))
-    pairs = plays.select(F.col("song").alias("__song"), F.col("artist").alias("__artist")).distinct()
-    matches = pair_matches(pairs, songs, artists, strict=strict)
-    joined = plays.join(matches, (plays["song"] == matches["__song"])
-                        & (plays["artist"] == matches["__artist"]), "inner")
-    cols = [epoch_ms_to_second("ts").alias("start_time"), "user_id", "level",
-            "song_id", "artist_id", "session_id", "location", "user_agent"]
-    if keep_lengths:
-        cols += ["length", "duration"]
-    return joined.select(*cols, *keep)
+    plays = song_plays(staging_events, keep)
+    return join_matches(plays, pair_matches(named_pairs(plays), songs, artists, strict=strict), keep_lengths, keep)
 
 
 def number_songplays(matched: DataFrame, start: int = 0) -> DataFrame:

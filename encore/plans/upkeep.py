@@ -80,12 +80,17 @@ def _file_date(file_key: Column) -> Column:
     return F.nullif(F.regexp_extract(file_key, r"(?:^|/)(\d{4}-\d{2}-\d{2})[^/]*$", 1), F.lit(""))
 
 
+def in_first_delivery(day: str, song_key: str) -> tuple[Column, Column]:
+    """Which log files (dated before ``day``) and song files (below ``song_key``) came first."""
+    return (F.coalesce(_file_date(F.col("file_key")) < day, F.lit(False)),
+            F.coalesce(F.col("file_key") < song_key, F.lit(False)))
+
+
 def append_staging_load(spark: SparkSession, data_dir: str, day: str = "2018-12-01", song_key: str = "song_data/N") -> DataFrame:
     """Two deliveries of raw files loaded one after the other: how many rows of each the staging and reject tables hold.
 
     The first has the log files dated before ``day`` and the song files below ``song_key``, the second all others."""
-    early_log = F.coalesce(_file_date(F.col("file_key")) < day, F.lit(False))
-    early_song = F.coalesce(F.col("file_key") < song_key, F.lit(False))
+    early_log, early_song = in_first_delivery(day, song_key)
     store = TableStore(spark, fresh_location(spark, "deliveries"))
     lines, files = tables.log_lines(spark, data_dir), tables.song_files(spark, data_dir)
     for log_part, song_part in ((early_log, early_song), (~early_log, ~early_song)):

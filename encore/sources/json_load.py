@@ -14,6 +14,7 @@ either becomes one typed row or is set aside with a reason.  Reasons, in priorit
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -148,9 +149,10 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def parse_event_lines(lines: DataFrame, mapping: list) -> DataFrame:
+def parse_event_lines(lines: DataFrame, mapping: list, cut_strings: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """(file_key, line_no, typed columns..., reason, line); reason is null
-    for accepted lines.
+    for accepted lines.  With ``cut_strings``, strings over the byte limit are
+    cut instead of rejected; ``keep`` names further columns to carry along.
 
     Each line is read once by Spark's JSON parser into one text field per
     mapped key (keys match case-sensitively; absent keys and JSON null give
@@ -159,23 +161,25 @@ def parse_event_lines(lines: DataFrame, mapping: list) -> DataFrame:
     keys = T.StructType([T.StructField(key, T.StringType(), True) for key, _, _ in mapping]
                         + [T.StructField(_BROKEN, T.StringType(), True)])
     strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _BROKEN}
-    fields = _spread(lines).select("file_key", "line_no", "line",
+    fields = _spread(lines).select("file_key", "line_no", "line", *keep,
                                    F.from_json("line", keys, strict).alias("__j"))
     cols, bad, long_ = [], [], []
     for i, (key, column, type_name) in enumerate(mapping):
         typed, is_bad = _text_convert(F.col("__j")[key], type_name)
+        if cut_strings and type_name == "string":
+            typed = truncate_utf8(typed, STRING_LIMIT_BYTES)
         cols.append(typed.cast(_TYPES[type_name]).alias(column))
         bad.append(is_bad)
         if type_name == "string":
             long_.append(F.coalesce(exceeds_bytes(typed), F.lit(False)))
-    checked = fields.select("file_key", "line_no", "line",
+    checked = fields.select("file_key", "line_no", "line", *keep,
                             _structure_reason(F.col("line")).alias("__shape"), *cols,
                             F.col("__j")[_BROKEN].isNotNull().alias("__broken"),
                             F.array_contains(F.array(*bad), True).alias("__bad"),
                             F.array_contains(F.array(*long_), True).alias("__long"))
     reason = F.coalesce("__shape", _first_reason([(F.col("__broken"), "invalid_json"), (F.col("__bad"), "bad_value"),
                                                   (F.col("__long"), "too_long")]))
-    return checked.select("file_key", "line_no", *[c for _, c, _ in mapping],
+    return checked.select("file_key", "line_no", *keep, *[c for _, c, _ in mapping],
                           reason.alias("reason"), "line")
 
 
