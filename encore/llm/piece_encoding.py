@@ -8,8 +8,7 @@ and so on until no pair is left.  Characters without a piece become bytes.
 No piece reaches across the start of a word, so a text is encoded word by word
 and every distinct word once.  Short words go through their agendas side by
 side in arrays; long ones use a heap.  Each new word is also encoded by the
-sentencepiece library, batch by batch, and the library's ids are used if the
-two should ever differ.
+sentencepiece library, batch by batch, and a difference fails the job.
 """
 
 import hashlib
@@ -148,9 +147,10 @@ class PieceVocabulary:
         theirs = [own[2:] for own in self.library.encode(["\n" + w for w in words], num_threads=1)]
         their_size = np.fromiter(map(len, theirs), np.int64, len(theirs))
         flat = np.fromiter((i for own in theirs for i in own), np.int64, int(their_size.sum()))
-        if np.array_equal(their_size, size) and np.array_equal(flat, ids):
-            return ids, size
-        return flat, their_size
+        if not (np.array_equal(their_size, size) and np.array_equal(flat, ids)):
+            word = next(w for w, own, end, n in zip(words, theirs, np.cumsum(size).tolist(), size.tolist()) if own != ids[end - n:end].tolist())
+            raise ValueError(f"the word {word!r} is encoded otherwise than by the sentencepiece library")
+        return ids, size
 
     def encoder(self) -> WordEncoder:
         """From texts to ids, without begin and end.  A text has to start with a space more than it has."""
