@@ -170,6 +170,9 @@ def test_both_agendas_agree_with_the_library():
     for i, w in enumerate(words):
         ids = vocabulary.library.encode("\n" + w)[2:]
         assert symbols[word == i].tolist() == vocabulary.agenda(w) == ids
+    vocabulary.merged = np.full_like(vocabulary.merged, vocabulary.merged[0])
+    with pytest.raises(ValueError, match="▁the"):
+        vocabulary.encode_words(["x", "▁the"])
 
 
 def test_token_files_give_every_document_back(spark, docs, scratch_dir):
