@@ -8,6 +8,8 @@ the lineage stays short and a lost executor recomputes one round only.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SPREAD = 32  # keys over which the nodes of one label are dealt
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component.
@@ -18,6 +20,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     the label of its label, which roughly halves path lengths per round.
     The edges are materialized once; each round carries the previous label
     along, so detecting convergence needs no extra join.
+
+    A large component is one label on many nodes.  Its nodes are therefore
+    dealt over ``SPREAD`` keys, and the label of a label is looked up once for
+    each key in use, not for each node.
     """
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -28,9 +34,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
                      .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nbr")))
         lowered = (labels.join(via_edges, "node", "left")
                    .select("node", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("nbr", "label")).alias("label")))
+                           F.least("label", F.coalesce("nbr", "label")).alias("label"),
+                           F.pmod(F.xxhash64("node"), F.lit(SPREAD)).alias("key")))
         hop = lowered.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = (lowered.join(hop, "label", "left")
+        lower = (lowered.groupBy("label").agg(F.collect_set("key").alias("keys"))
+                 .join(hop, "label").where("hop < label")
+                 .select("label", "hop", F.explode("keys").alias("key")))
+        jumped = (lowered.join(lower, ["label", "key"], "left")
                   .select("node", "old", F.least("label", F.coalesce("hop", "label")).alias("label"))
                   .checkpoint())
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
