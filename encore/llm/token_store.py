@@ -146,14 +146,19 @@ class TokenShard:
         known[known] = self.keys[place[known]] == keys[known]  # fingerprints can collide
         return np.where(known, place, -1)
 
-    def ids(self, place: int) -> np.ndarray:
-        """The ids of the document at a place."""
-        return self._read("ids", int(self.ends[place - 1]) if place else 0, int(self.ends[place]))
+    def ids(self, places: np.ndarray) -> list[np.ndarray]:
+        """The ids of the documents at some places, read in one piece from the first place to the last."""
+        if not len(places):
+            return []
+        begin = np.append(0, self.ends[:-1])[places]
+        first = int(begin.min())
+        read = self._read("ids", first, int(self.ends[places].max())).astype("<u4")
+        return [read[a:b] for a, b in zip((begin - first).tolist(), (self.ends[places] - first).tolist())]
 
     def get(self, key: int) -> np.ndarray | None:
         """The ids of the first document with a key, or None."""
         place = int(self.find(np.array([key], np.int64))[0])
-        return None if place < 0 else self.ids(place)
+        return None if place < 0 else self.ids(np.array([place]))[0]
 
 
 def cut_words(data: np.ndarray, bounds: np.ndarray) -> Words:
@@ -235,7 +240,7 @@ def read_tokens(shards: DataFrame, keep_ids: bool = True) -> DataFrame:
                 places = np.concatenate([np.arange(shard.n_null), runs(shard.find(distinct), copies)]).astype(np.int64)
                 for at in range(0, len(places), 2000):
                     own = places[at:at + 2000]
-                    ids = [shard.ids(p).astype("<u4") for p in own.tolist()]
+                    ids = shard.ids(own)
                     size = np.fromiter(map(len, ids), np.int64, len(ids))
                     columns = {"doc_id": pa.array(shard.keys[own], pa.int64(), mask=own < shard.n_null), "start": pa.array(start + shard.ends[own] - size),
                                "n_tokens": pa.array(size), "ids_crc32": pa.array([zlib.crc32(x.tobytes()) for x in ids], pa.int64())}
