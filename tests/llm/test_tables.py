@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from encore.llm import sharding, source_mixing, url_filter, vector_dups
@@ -137,6 +138,40 @@ def test_near_duplicates_are_told_apart_by_row(spark, data_root):
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == [(0, third), (1, first), (2, second), (5, ""), (5, "")]
 
 
+def test_empty_tables_of_vectors_and_urls(spark):
+    assert vector_dups.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+    assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"), url_filter.SECTION_RULES).count() == 0
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark, data_root):
+    """Documents with nulls, repeated rows and made-up columns whose names the stages use themselves."""
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    odd = spark.createDataFrame([(None, None, None, None, None), (None, "", "en", "src0", 0), (7, "12 34", None, None, 5),
+                                 (8, "several words " * 90_000, None, None, None)], docs.schema)
+    return (docs.union(odd).union(odd).withColumn("score", F.lit("s")).withColumn("row_key", F.lit(1))
+            .withColumn("size", F.lit(None).cast("int")).cache())
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_pipeline_stage_on_odd_rows(spark, data_root, odd_docs, name, stage):
+    data_dir = os.path.join(data_root, "sf0.001")
+    assert stage(spark, odd_docs.limit(0), data_dir).count() == 0
+    got = stage(spark, odd_docs, data_dir).checkpoint()
+    if name == "tokens":
+        assert got.count() == odd_docs.count() and got.where("n_tokens < 2").count() == 0
+        return
+    columns = list(corpus_pipeline.COLUMNS)
+    given = odd_docs.select(*columns)
+    assert got.columns == columns and got.count() > 0
+    assert (got.subtract(given) if name == "mix" else got.exceptAll(given)).count() == 0
+    if name == "language":
+        assert got.where("text is null or text in ('', '12 34')").count() == 0
+    if name == "near_duplicates":
+        assert got.where("text is null or text = ''").count() == given.where("text is null or text = ''").count()
+        assert got.where("doc_id = 8 and length(text) > 1000000").count() == 1
+
+
 def test_pipeline_stages(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

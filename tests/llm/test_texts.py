@@ -18,7 +18,8 @@ from encore.llm.words import text_bytes
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, label int"
 # Made-up texts; the last columns of the table clash with names that the jobs use.
 TEXTS = [None, "", " \n\t", "one", "one two", "A b c d e f", "a B c d e f", "a b c d e f", "x " * 3000, "12 34 !?", "é ß 漢字 😀\n\nx\0y",
-         "  two  spaces ▁ here ", "line one\nline one\nline two", "a b c d e a b c d e z", "It's the end, isn't it? 1,5.", "q" * 5000]
+         "  two  spaces ▁ here ", "line one\nline one\nline two", "a b c d e a b c d e z", "It's the end, isn't it? 1,5.", "q" * 5000,
+         " ".join(f"w{i}," for i in np.random.default_rng(4).integers(0, 10**6, 300_000))]  # 2.6 MB
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,14 @@ def test_counts_of_rules_match_brute_force(docs):
         assert r["base_failed"] == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
 
 
+def test_empty_tables_give_no_rows(docs):
+    none = docs.limit(0)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL_FILE)
+    for got in (rule_cascade.judge_texts(none), language_gru.predict_languages(none, language_gru.train(none)),
+                minhash_forest.near_texts(none), piece_encoding.encode_texts(none, file)):
+        assert got.count() == 0
+
+
 def test_order_of_rules_changes_no_verdict(corpus):
     texts = rule_cascade.Texts(*text_bytes(pa.array([r["text"] for r in corpus.limit(300).collect()])))
     rows, names = np.arange(300), list(rule_cascade.RULES)
