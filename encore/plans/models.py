@@ -7,8 +7,10 @@ loaded from the output folder, so scoring always uses the stored model.
 """
 
 import datetime
-from functools import reduce
+import math
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -25,6 +27,7 @@ from encore.session import fresh_location
 from encore.sources import tables
 
 DAY_MS = 86_400_000
+ITEMS_IN_BLOCK = 16_384
 CHURN_CUTOFF = datetime.datetime(2018, 12, 1)
 FEATURE_PAGES = ["NextSong", "Thumbs Up", "Thumbs Down", "Add to Playlist", "Add Friend",
                  "Roll Advert", "Error", "Help", "Settings", "Downgrade", "Submit Downgrade",
@@ -125,30 +128,72 @@ def play_matrix(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts, items
 
 
+def _score_block(k: int):
+    """Scores of a group of users for a block of items: those that reach the user's ``least``
+    or, without one, the best ``k + n_played``, so that ``k`` unplayed ones are among them."""
+    def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"user_id": [], "item": [], "score": []})]
+        v = np.stack(items["features"].to_list()) if len(items) and len(users) else None
+        for start in range(0, len(users) if v is not None else 0, 512):
+            part = users.iloc[start:start + 512]
+            u = np.stack(part["features"].to_list())
+            scores = u @ v.T
+            least = part["least"].to_numpy(dtype=np.float32, na_value=np.nan, copy=True)
+            unknown = np.flatnonzero(np.isnan(least))
+            if len(unknown):
+                asked = np.minimum(part["n_played"].to_numpy()[unknown] + k, len(v))
+                least[unknown] = np.sort(scores[unknown], axis=1)[np.arange(len(unknown)), len(v) - asked]
+            r, c = np.nonzero(scores >= (least - 1e-5 * np.abs(least) - 1e-7)[:, None])  # sums differ in the last digits
+            exact = np.einsum("ij,ij->i", u[r].astype(float), v[c].astype(float)).astype(np.float32)
+            found.append(pd.DataFrame({"user_id": part["user_id"].to_numpy()[r], "item": items["item"].to_numpy()[c], "score": exact}))
+        return pd.concat(found[1:] or found)
+    return score
+
+
+def best_unplayed(users: DataFrame, items: DataFrame, counts: DataFrame, k: int) -> DataFrame:
+    """(user_id, item, score, rank): each user's ``k`` unplayed items with the largest product of factors.
+
+    Items are dealt into blocks by the length of their factors, longest first.  The
+    first block gives each user a score to beat, and no item of a block can beat it
+    if the lengths of the user's and the block's longest factors multiply to less."""
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    placed = (with_dense_ids(items.select(F.col("id").alias("item"), "features", (-length).alias("shortness")).checkpoint(), "place", ["shortness", "item"])
+              .withColumn("block", F.floor(F.col("place") / ITEMS_IN_BLOCK).cast("int")).checkpoint())
+    longest = placed.groupBy("block").agg(F.max(-F.col("shortness")).alias("longest"))
+    n_blocks = max(1, longest.count())
+    n_played = (counts.join(placed.select("item", "block"), "item").groupBy("user_id", "block").agg(F.count(F.lit(1)).alias("n_played"))).checkpoint()
+    users = users.select(F.col("id").alias("user_id"), "features", length.alias("length")).checkpoint()
+    n_users = users.count()
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "item")
+
+    def best(asked: DataFrame, blocks: DataFrame, together: int, n: int) -> DataFrame:
+        chunks = max(1, math.ceil(n_users / together))
+        asked = asked.join(n_played, ["user_id", "block"], "left").fillna(0, ["n_played"]).select(
+            "user_id", "features", "least", "n_played", "block", F.pmod(F.xxhash64("user_id"), F.lit(chunks)).cast("int").alias("chunk"))
+        blocks = blocks.select(F.col("block").alias("dealt"), F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("to_chunk"), "item", "features")
+        key, item_key = ["block", "chunk"], ["dealt", "to_chunk"]
+        scored = (asked.repartition(chunks * n, *key).groupBy(*key).cogroup(blocks.repartition(chunks * n, *item_key).groupBy(*item_key))
+                  .applyInPandas(_score_block(k), "user_id int, item int, score float"))
+        return scored.join(counts.select("user_id", "item"), ["user_id", "item"], "left_anti")
+
+    def top(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    first = top(best(users.select("*", F.lit(0).alias("block"), F.lit(None).cast("float").alias("least")), placed.where("block = 0"), 4096, 1)).checkpoint()
+    if n_blocks == 1:
+        return first
+    least = first.where(F.col("rank") == k).select("user_id", F.col("score").alias("least"))
+    more = (users.join(least, "user_id", "left").crossJoin(F.broadcast(longest.where("block > 0")))  # one row per block
+            .where(F.col("least").isNull() | (F.col("length") * F.col("longest") * 1.00001 >= F.col("least"))))
+    return top(first.drop("rank").unionByName(best(more, placed.where("block > 0"), 32_768, n_blocks - 1)))
+
+
 def recommend(counts: DataFrame, items: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
-    """Top ``k`` unplayed songs per user from implicit-feedback ALS.
-
-    ALS ranks all songs, played ones included.  Asking each user for
-    ``k + (songs they played)`` candidates leaves at least ``k`` unplayed
-    ones.  Users are asked in groups whose counts double from one to the next,
-    so nobody is asked for more than twice the candidates they need, and all
-    candidates together grow with the (user, song) pairs played.
-    """
+    """Top ``k`` unplayed songs per user from implicit-feedback ALS."""
     model = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True,
                 rank=16, maxIter=10, regParam=0.05, alpha=10.0, seed=seed,
                 coldStartStrategy="drop").fit(counts)
-    played = counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_played"))
-    asked = played.select("user_id", F.ceil(F.log2(F.col("n_played") + k)).cast("int").alias("doublings")).checkpoint()
-    n_items = items.count()
-    groups = [row[0] for row in asked.select("doublings").distinct().collect()]  # at most 63
-    recs = reduce(DataFrame.unionByName, [
-        model.recommendForUserSubset(asked.where(F.col("doublings") == n).select("user_id"), min(n_items, 2 ** n))
-        for n in sorted(groups)])
-    cand = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-        "user_id", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-    unplayed = cand.join(counts.select("user_id", "item"), ["user_id", "item"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item"))
-    top = unplayed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = best_unplayed(model.userFactors, model.itemFactors, counts, k)
     return top.join(items, "item").select("user_id", F.col("rank").cast("int"), "song", "artist",
                                           F.col("score").cast("double"))
 

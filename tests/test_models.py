@@ -1,3 +1,4 @@
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -38,6 +39,21 @@ def test_recommendations_are_unplayed_and_ten(spark, sf001):
     assert (recs.groupby("user_id")["rank"].apply(lambda r: sorted(r) == list(range(1, 11)))).all()
 
 
+def test_best_unplayed_items_are_found_block_by_block(spark, monkeypatch):
+    # Factors made up for this test; user 0 has played all but 12 items.
+    monkeypatch.setattr(models, "ITEMS_IN_BLOCK", 50)
+    rng = np.random.default_rng(5)
+    u, v = rng.normal(size=(20, 4)).astype("float32"), (rng.normal(size=(400, 4)) * rng.pareto(1, (400, 1))).astype("float32")
+    played = {(0, i) for i in range(388)} | {(int(a), int(b)) for a, b in zip(rng.integers(1, 20, 900), rng.integers(0, 400, 900))}
+    users, items = (spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(m)], "id int, features array<float>") for m in (u, v))
+    counts = spark.createDataFrame(sorted(played), "user_id int, item int")
+    found = models.best_unplayed(users, items, counts, 10).toPandas().sort_values(["user_id", "rank"])
+    scores = u.astype(float) @ v.astype(float).T
+    for user in range(20):
+        want = [i for i in np.argsort(-scores[user]) if (user, int(i)) not in played][:10]
+        assert found[found["user_id"] == user]["item"].tolist() == want
+
+
 def test_segments_cover_every_user_once(spark, sf001):
     seg = models.listener_segments(spark, sf001).toPandas()
     users = (tables.listen_log(spark, sf001).where("ts IS NOT NULL")
