@@ -104,6 +104,14 @@ def test_pagerank_with_dangling_nodes(spark):
     assert pd.Series(got["rank"]).sum() == pytest_approx(1.0)
 
 
+def test_rounds_move_ids_in_the_order_of_the_names(spark):
+    edges = spark.createDataFrame([("b", "é"), ("z", "b"), ("a", "a")], "src string, dst string")  # made up
+    numbered, nodes = graphs.number_nodes(edges)
+    assert dict(numbered.dtypes) == {"src": "bigint", "dst": "bigint"}
+    assert [r.node for r in nodes.orderBy("id").collect()] == ["a", "b", "z", "é"]
+    assert sorted(map(tuple, numbered.select("src", "dst").collect())) == [(0, 0), (1, 3), (2, 1)]
+
+
 def pytest_approx(x):
     import pytest
     return pytest.approx(x, abs=1e-9)
