@@ -37,11 +37,12 @@ def compact(store: TableStore, name: str, partition_by: list, order: list, large
     if not total["partitions"]:
         return 0
     columns = store.read(name).columns
-    rows = with_dense_ids(store.read(name).join(crowded.select(*partition_by), partition_by, "left_semi"), "place", [*partition_by, *order])
+    # One row per partition: sent to the rows, which a join by partition would gather in one task for each.
+    rows = with_dense_ids(store.read(name).join(F.broadcast(crowded.select(*partition_by)), partition_by, "left_semi"), "place", [*partition_by, *order])
     first = rows.groupBy(*partition_by).agg(F.min("place").alias("first"))
     file = F.col("earlier") + F.floor((F.col("place") - F.col("first")) * F.col("wanted") / F.col("n_rows"))
-    dealt = (rows.join(crowded.join(first, partition_by), partition_by)
-             .repartitionById(total["files"], file.cast("int")).sortWithinPartitions(*partition_by, *order).select(*columns))
+    dealt = (rows.join(F.broadcast(crowded.join(F.broadcast(first), partition_by)), partition_by).select(*columns, file.cast("int").alias("__file"))
+             .repartitionById(total["files"], F.col("__file")).sortWithinPartitions(*partition_by, *order).select(*columns))
     store.replace_partitions(name, dealt, partition_by)
     compact(store, name, partition_by, order, largest)  # merged rows take less space, so fewer files may do
     return total["partitions"]
@@ -53,7 +54,7 @@ def store_by_log_file(store: TableStore, log: DataFrame, songs_staging: DataFram
                                star.artists_dimension(songs_staging), keep=["log_key"])
     fact = with_dense_ids(matched.where(F.col("start_time").isNotNull()).checkpoint(), "songplay_id", [*star.FACT_ORDER, "log_key"])
     files = with_dense_ids(log.select("log_key").distinct(), "file", ["log_key"]).checkpoint()
-    parts = (fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time")).join(files, "log_key")
+    parts = (fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time")).join(F.broadcast(files), "log_key")
              .repartitionById(max(files.count(), 1), F.col("file").cast("int"))
              .select("songplay_id", *star.FACT_ORDER, *MONTH))
     store.overwrite("songplays_by_month", parts, partition_by=MONTH)

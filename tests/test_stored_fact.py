@@ -38,6 +38,26 @@ def test_compaction_keeps_rows_and_order(spark, scratch_dir):
     assert compaction.compact(store, "t", ["m"], ["t"], largest) == 0 and store.read("t").inputFiles() == before
 
 
+def test_compaction_does_not_gather_a_partition_in_one_task(spark, scratch_dir, monkeypatch):
+    plans = []
+    replace = TableStore.replace_partitions
+
+    def noted(store, name, df, partition_by):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        replace(store, name, df, partition_by)
+
+    monkeypatch.setattr(TableStore, "replace_partitions", noted)
+    store = TableStore(spark, scratch_dir)
+    store.overwrite("t", spark.range(1000).select((F.col("id") % 2).cast("int").alias("m"), "id").repartition(4), partition_by=["m"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        assert compaction.compact(store, "t", ["m"], ["id"]) == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+    assert store.read("t").count() == 1000
+
+
 def test_suggestions_ignore_case_space_accents_and_length(spark):
     # Titles made up for this test.
     long = "Ä" * 200
