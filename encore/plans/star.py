@@ -198,10 +198,11 @@ def build_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact(spark: SparkSession, data_dir: str, strict: bool = False) -> tuple:
     """(store, fact path) after building the fact from the two input tables."""
     staging = _songs_staging(spark, data_dir)
-    matched = match_plays(_events(spark, data_dir), songs_dimension(staging),
-                          artists_dimension(staging), strict=strict).checkpoint()
-    fact, rejected = songplays_fact(matched)
     store = TableStore(spark, fresh_location(spark, "songplays"))
+    # Read several times; as Parquet they take about a third of the space of a checkpoint.
+    matched = store.read_path(store.stage("matches", match_plays(_events(spark, data_dir), songs_dimension(staging),
+                                                                 artists_dimension(staging), strict=strict)))
+    fact, rejected = songplays_fact(matched)
     store.overwrite("songplays_rejects", rejected)
     store.overwrite("songplays", fact)  # numbering leaves it in order
     return store

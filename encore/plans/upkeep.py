@@ -31,20 +31,24 @@ def widen(fact: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFram
 
     ``users`` has one row per user_id.  Of a song or artist with several rows
     the least is taken, so no fact row is multiplied; one without a dimension
-    row stays, with nulls."""
+    row stays, with nulls.  Songs and artists are joined to the distinct pairs
+    of their ids first, so that the fact rows are moved once for both."""
     song = _one_row(songs, "song_id", {"title": "title", "year": "song_year", "duration": "duration"})
     artist = _one_row(artists, "artist_id", {"name": "artist_name", "location": "artist_location"})
-    return (fact.select("*", *calendar_parts("start_time"))
-            .join(users.select("user_id", "first_name", "last_name", "gender"), "user_id", "left")
-            .join(song, "song_id", "left").join(artist, "artist_id", "left").select(*WIDE_COLUMNS))
+    pairs = (fact.select("song_id", "artist_id").distinct().join(song, "song_id", "left").join(artist, "artist_id", "left")
+             .withColumnsRenamed({"song_id": "__song", "artist_id": "__artist"}))
+    return (fact.join(users.select("user_id", "first_name", "last_name", "gender"), "user_id", "left")
+            .join(pairs, F.col("song_id").eqNullSafe(F.col("__song")) & F.col("artist_id").eqNullSafe(F.col("__artist")), "left")
+            .select("*", *calendar_parts("start_time")).select(*WIDE_COLUMNS))
 
 
 def songplays_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide table for song play analysis: the fact with user, song, artist and calendar attributes."""
     staging = star.staging_songs_from_catalog(tables.song_catalog(spark, data_dir))
     store = star.build_fact(spark, data_dir)
-    store.overwrite("songplays_wide", widen(store.read("songplays"), latest_level(tables.listen_log(spark, data_dir)),
-                                            star.songs_dimension(staging), star.artists_dimension(staging)))
+    # Stored, the users have a known size: while they are few, they are sent to the fact rows and not the other way round.
+    users = store.read_path(store.stage("latest_users", latest_level(tables.listen_log(spark, data_dir)).drop("level", "last_seen")))
+    store.overwrite("songplays_wide", widen(store.read("songplays"), users, star.songs_dimension(staging), star.artists_dimension(staging)))
     return store.read("songplays_wide")
 
 
